@@ -69,25 +69,18 @@ def normalize_python(s: str | None, strip_suffixes: tuple[str, ...] = ()) -> str
     return out
 
 
-@pandas_udf("string")
-def _normalize_udf(s: pd.Series) -> pd.Series:
-    return s.map(normalize_python, na_action="ignore")
+def _normalizer(strip_suffixes: tuple[str, ...] = ()):
+    def normalize_series(s: pd.Series) -> pd.Series:
+        return s.map(lambda v: normalize_python(v, strip_suffixes), na_action="ignore")
 
+    return pandas_udf(normalize_series, "string")
 
-def normalize_text(c: Column | str) -> Column:
+
+def normalize_text(c: Column | str, strip_suffixes: tuple[str, ...] = ()) -> Column:
     """Spelling-insensitive form of a text: NFKC, lower case, single inner spaces, trimmed.
 
+    With ``strip_suffixes``, a trailing parenthesised name from the list is removed.
     Spark has no Unicode normalization built in, so this runs as an Arrow-batched
     pandas UDF; callers apply it to distinct values only.
     """
-    return _normalize_udf(_col(c))
-
-
-def make_suffix_normalizer(names: tuple[str, ...]):
-    """A normalizing column function that also drops a trailing parenthesised name from ``names``."""
-
-    @pandas_udf("string")
-    def _udf(s: pd.Series) -> pd.Series:
-        return s.map(lambda v: normalize_python(v, names), na_action="ignore")
-
-    return lambda c: _udf(_col(c))
+    return _normalizer(tuple(strip_suffixes))(_col(c))

@@ -12,7 +12,7 @@ from adshard.operators.relational import days_for_keys, lookup_scalar, match_key
 from adshard.operators.rewrite import read_partitioned, store_partitioned
 from adshard.plans.maintenance import delete_list, reduce_keyword_mapping
 from adshard.schema import AD_DAILY_COLUMNS, AD_DAILY_SCHEMA, COUPANG, DELETE_SHEET
-from adshard.session import work_dir
+from adshard.session import ship_package, work_dir
 from adshard.sources.tables import read_table
 
 IDENTITY_COLUMNS = ["Date", "Account_Id", "Site", "Campaign", "Ad_Group", "Product_Id", "Keyword", "Ad_Type"]
@@ -181,23 +181,25 @@ def delete_list_audit(spark: SparkSession, root: str, site: str = COUPANG) -> Da
 
 def keyword_normalized_matches(spark: SparkSession, root: str) -> DataFrame:
     """Keywords that miss the mapping exactly but match it after case, spacing and Unicode normalization."""
+    ship_package(spark)
     km = read_table(spark, root, "keyword_mapping").filter(F.col("KeyWord").isNotNull()).select("KeyWord").distinct()
     per_kw = (_ad(spark, root).filter(F.col("Keyword").isNotNull()).groupBy("Keyword")
               .agg(F.count(F.lit(1)).alias("rows")))
-    unmapped = per_kw.join(km, F.col("Keyword") == F.col("KeyWord"), "left_anti")
+    km = km.select(F.col("KeyWord").alias("_k"))
+    unmapped = per_kw.join(km, F.col("Keyword") == F.col("_k"), "left_anti")
     unmapped = unmapped.withColumn("_norm", normalize_text("Keyword"))
-    mapped = km.withColumn("_norm", normalize_text("KeyWord"))
+    mapped = km.withColumn("_norm", normalize_text("_k"))
     joined = unmapped.join(mapped, "_norm")
-    return joined.groupBy("Keyword", "rows").agg(F.array_sort(F.collect_set("KeyWord")).alias("candidates")) \
+    return joined.groupBy("Keyword", "rows").agg(F.array_sort(F.collect_set("_k")).alias("candidates")) \
         .select("Keyword", "candidates", "rows")
 
 
 def keyword_category_tree_counts(spark: SparkSession, root: str) -> DataFrame:
     """Keywords and spend per category path of the reduced keyword mapping."""
     reduced = reduce_keyword_mapping(read_table(spark, root, "keyword_mapping"))
-    spend = (_ad(spark, root).filter(F.col("Keyword").isNotNull()).groupBy("Keyword")
+    spend = (_ad(spark, root).filter(F.col("Keyword").isNotNull()).groupBy(F.col("Keyword").alias("_kw"))
              .agg(F.sum("Cost").alias("_cost")))
-    joined = reduced.join(spend, F.col("KeyWord") == F.col("Keyword"), "left")
+    joined = reduced.join(spend, F.col("KeyWord") == F.col("_kw"), "left")
     return joined.groupBy("Depth_1", "Depth_2", "Depth_3").agg(
         F.count(F.lit(1)).alias("keywords"), total("_cost").alias("cost"))
 
