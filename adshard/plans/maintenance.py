@@ -367,3 +367,120 @@ def brand_mapping_upsert(spark: SparkSession, root: str) -> DataFrame:
     merged = upserted_mapping(read_table(spark, root, "brand_mapping"), read_table(spark, root, "product_sheet_rows"))
     publish_mapping(spark, table_root, merged)
     return read_published(spark, table_root)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# The table after each job, written as one SELECT over the original tables.
+
+_AD_HEAD = "Date, Account_Id, Site, Campaign, Ad_Group, Product_Id"
+_AD_TAIL = "Impressions, Clicks, Cost, Conversions, Revenue, Loaded_At"
+
+BACKFILL_WMP_AD_TYPE_SQL = f"""
+SELECT {_AD_HEAD}, Brand_Name, Product_Name, Keyword,
+       CASE WHEN Date >= DATE '2021-01-01' AND Date < DATE '2022-03-01' AND Site = '위메프' AND Ad_Type IS NULL
+                 AND Keyword IS NOT NULL THEN '수동 키워드' ELSE Ad_Type END AS Ad_Type,
+       K_Type_D1, K_Type_D2, K_Type_D3, {_AD_TAIL}
+FROM ad_daily
+"""
+
+BACKFILL_KEYWORD_CATEGORIES_SQL = f"""
+WITH k AS (SELECT KeyWord, max(Depth_1) AS d1, max(Depth_2) AS d2, max(Depth_3) AS d3
+           FROM keyword_mapping WHERE KeyWord IS NOT NULL GROUP BY KeyWord),
+j AS (SELECT a.*, k.d1, k.d2, k.d3,
+             (a.Date >= DATE '2021-03-10' AND a.Date < DATE '2022-04-01' AND a.K_Type_D1 IS NULL
+              AND k.KeyWord IS NOT NULL) AS sel
+      FROM ad_daily a LEFT JOIN k ON a.Keyword = k.KeyWord)
+SELECT {_AD_HEAD}, Brand_Name, Product_Name, Keyword, Ad_Type,
+       CASE WHEN sel THEN d1 ELSE K_Type_D1 END AS K_Type_D1, CASE WHEN sel THEN d2 ELSE K_Type_D2 END AS K_Type_D2,
+       CASE WHEN sel THEN d3 ELSE K_Type_D3 END AS K_Type_D3, {_AD_TAIL}
+FROM j
+"""
+
+BACKFILL_BRAND_NAMES_SQL = f"""
+WITH m AS (SELECT Product_Id, Site, count(*) AS n, any_value(Brand_Name) AS b, any_value(Product_Name) AS p
+           FROM brand_mapping WHERE Product_Id IS NOT NULL GROUP BY Product_Id, Site),
+j AS (SELECT a.*, m.n, m.b, m.p,
+             (a.Date >= DATE '2022-03-10' AND a.Date < DATE '2022-04-01' AND a.Brand_Name IS NULL) AS sel
+      FROM ad_daily a LEFT JOIN m ON a.Product_Id = m.Product_Id AND a.Site = m.Site),
+f AS (SELECT count(*) FILTER (WHERE sel AND n > 1) = 0 AS ok FROM j)
+SELECT {_AD_HEAD},
+       CASE WHEN sel AND (SELECT ok FROM f) THEN CASE WHEN n = 1 THEN b END ELSE Brand_Name END AS Brand_Name,
+       CASE WHEN sel AND (SELECT ok FROM f) THEN CASE WHEN n = 1 THEN p END ELSE Product_Name END AS Product_Name,
+       Keyword, Ad_Type, K_Type_D1, K_Type_D2, K_Type_D3, {_AD_TAIL}
+FROM j
+"""
+
+DELETE_SITE_DAYS_SQL = """
+SELECT * FROM ad_daily
+WHERE (Date >= DATE '2022-02-05' AND Date < DATE '2022-04-01' AND Site = '쿠팡') IS NOT TRUE
+"""
+
+DELETE_LISTED_CAMPAIGNS_SQL = """
+SELECT * FROM ad_daily a
+WHERE (a.Site = '쿠팡' AND a.Campaign IN (
+  SELECT Campaign FROM delete_requests WHERE sheet_name = '삭제 대상' AND Campaign IS NOT NULL)) IS NOT TRUE
+"""
+
+APPEND_PRODUCT_MAPPINGS_SQL = """
+SELECT Product_Id, Brand_Name, Site, Product_Name FROM brand_mapping
+UNION ALL
+SELECT CASE WHEN product_no = '' THEN NULL ELSE regexp_replace(product_no, '^([0-9]+)\\.0$', '\\1') END,
+       brand, coalesce(site, '11번가'), product_name
+FROM product_sheet_rows
+"""
+
+BRAND_MAPPING_UPSERT_SQL = """
+WITH s AS (SELECT nullif(regexp_replace(trim(product_no), '^([0-9]+)\\.0$', '\\1'), '') AS Product_Id,
+                  coalesce(site, '11번가') AS Site, brand AS Brand_Name, product_name AS Product_Name, sheet_row_id
+           FROM product_sheet_rows),
+latest AS (SELECT * FROM s WHERE Product_Id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY Product_Id, Site ORDER BY sheet_row_id DESC) = 1),
+old AS (SELECT * FROM brand_mapping m WHERE Product_Id IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM latest l WHERE l.Product_Id = m.Product_Id AND l.Site = m.Site)
+        QUALIFY row_number() OVER (PARTITION BY Product_Id, Site
+                                   ORDER BY Brand_Name DESC NULLS LAST, Product_Name DESC NULLS LAST) = 1)
+SELECT Product_Id, Brand_Name, Site, Product_Name FROM latest
+UNION ALL
+SELECT Product_Id, Brand_Name, Site, Product_Name FROM old
+"""
+
+SPEND_BY_SITE_CATEGORY_AFTER_BACKFILL_SQL = """
+WITH k AS (SELECT KeyWord, max(Depth_1) AS d1 FROM keyword_mapping WHERE KeyWord IS NOT NULL GROUP BY KeyWord),
+a AS (SELECT ad.Site, CASE WHEN ad.K_Type_D1 IS NULL AND k.KeyWord IS NOT NULL THEN k.d1 ELSE ad.K_Type_D1 END
+               AS K_Type_D1, ad.Cost, ad.Clicks
+      FROM ad_daily ad LEFT JOIN k ON ad.Keyword = k.KeyWord
+      WHERE ad.Date >= DATE '2021-03-10' AND ad.Date < DATE '2022-04-01')
+SELECT Site, K_Type_D1, coalesce(sum(Cost), 0) AS cost, coalesce(sum(Clicks), 0) AS clicks, count(*) AS rows
+FROM a GROUP BY Site, K_Type_D1
+"""
+
+SPEND_BY_BRAND_AFTER_BACKFILL_SQL = """
+WITH d AS (SELECT DISTINCT Product_Id, Brand_Name, Site, Product_Name FROM brand_mapping),
+m AS (SELECT Product_Id, Site, any_value(Brand_Name) AS b FROM d GROUP BY Product_Id, Site HAVING count(*) = 1),
+a AS (SELECT ad.Site, CASE WHEN ad.Brand_Name IS NULL THEN m.b ELSE ad.Brand_Name END AS Brand_Name, ad.Cost
+      FROM ad_daily ad LEFT JOIN m ON ad.Product_Id = m.Product_Id AND ad.Site = m.Site
+      WHERE ad.Date >= DATE '2022-03-10' AND ad.Date < DATE '2022-04-01')
+SELECT Site, Brand_Name, coalesce(sum(Cost), 0) AS cost, count(*) AS rows FROM a GROUP BY Site, Brand_Name
+"""
+
+MUTATION_AFFECTED_COUNTS_SQL = """
+WITH m AS (SELECT Product_Id, Site FROM brand_mapping GROUP BY ALL),
+k AS (SELECT DISTINCT KeyWord FROM keyword_mapping WHERE KeyWord IS NOT NULL),
+l AS (SELECT DISTINCT Campaign FROM delete_requests WHERE sheet_name = '삭제 대상' AND Campaign IS NOT NULL)
+SELECT 'backfill_brand_names' AS job, Date, count(*) AS affected FROM ad_daily
+ WHERE Date >= DATE '2022-03-10' AND Date < DATE '2022-04-01' AND Brand_Name IS NULL GROUP BY Date
+UNION ALL
+SELECT 'backfill_wmp_ad_type', Date, count(*) FROM ad_daily
+ WHERE Date >= DATE '2021-01-01' AND Date < DATE '2022-03-01' AND Site = '위메프' AND Ad_Type IS NULL
+   AND Keyword IS NOT NULL GROUP BY Date
+UNION ALL
+SELECT 'backfill_keyword_categories', Date, count(*) FROM ad_daily
+ WHERE Date >= DATE '2021-03-10' AND Date < DATE '2022-04-01' AND K_Type_D1 IS NULL
+   AND Keyword IN (SELECT KeyWord FROM k) GROUP BY Date
+UNION ALL
+SELECT 'delete_site_days', Date, count(*) FROM ad_daily
+ WHERE Date >= DATE '2022-02-05' AND Date < DATE '2022-04-01' AND Site = '쿠팡' GROUP BY Date
+UNION ALL
+SELECT 'delete_listed_campaigns', Date, count(*) FROM ad_daily
+ WHERE Site = '쿠팡' AND Campaign IN (SELECT Campaign FROM l) GROUP BY Date
+"""

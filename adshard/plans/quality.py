@@ -242,3 +242,176 @@ def validate_product_sheet(spark: SparkSession, root: str, quarantine: str | Non
     target = quarantine or work_dir(spark, "product_sheet_quarantine")
     checked.filter(F.col("problem").isNotNull()).write.mode("append").parquet(target)
     return checked.select("sheet_row_id", "product_id", "problem", F.col("problem").isNull().alias("valid"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+AD_ROWS_IN_DATE_RANGE_SQL = """
+SELECT * FROM ad_daily WHERE Date >= DATE '2022-03-10' AND Date < DATE '2022-04-01'
+"""
+
+KEYWORD_CATEGORY_MAX_SQL = """
+SELECT KeyWord, max(Depth_1) AS Depth_1, max(Depth_2) AS Depth_2, max(Depth_3) AS Depth_3
+FROM keyword_mapping GROUP BY KeyWord
+"""
+
+LISTED_CAMPAIGN_DAYS_SQL = """
+SELECT DISTINCT a.Campaign, a.Date FROM ad_daily a
+WHERE a.Campaign IN (SELECT Campaign FROM delete_requests WHERE sheet_name = '삭제 대상' AND Campaign IS NOT NULL)
+"""
+
+CAMPAIGN_ROWS_IN_LIST_SQL = """
+SELECT * FROM ad_daily
+WHERE Campaign IN (SELECT Campaign FROM delete_requests WHERE sheet_name = '삭제 대상' AND Campaign IS NOT NULL)
+"""
+
+BRAND_LOOKUP_PER_ROW_SQL = """
+WITH m AS (SELECT Product_Id, Site, count(*) AS n, any_value(Brand_Name) AS b, any_value(Product_Name) AS p
+           FROM brand_mapping WHERE Product_Id IS NOT NULL GROUP BY Product_Id, Site)
+SELECT a.Date, a.Site, a.Product_Id, coalesce(m.n, 0) AS match_count,
+       CASE WHEN m.n = 1 THEN m.b END AS mapped_brand, CASE WHEN m.n = 1 THEN m.p END AS mapped_name
+FROM ad_daily a LEFT JOIN m ON a.Product_Id = m.Product_Id AND a.Site = m.Site
+WHERE a.Brand_Name IS NULL
+"""
+
+UNMAPPED_PRODUCTS_SQL = """
+SELECT Product_Id, Site, count(*) AS rows, coalesce(sum(Cost), 0) AS cost, min(Date) AS first_day,
+       max(Date) AS last_day
+FROM ad_daily a
+WHERE Product_Id IS NOT NULL AND Site IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM brand_mapping m WHERE m.Product_Id = a.Product_Id AND m.Site = a.Site)
+GROUP BY Product_Id, Site
+"""
+
+BRAND_MAPPING_CONFLICTS_SQL = """
+SELECT Product_Id, Site, count(*) AS rows,
+       count(DISTINCT (coalesce(Brand_Name, chr(0)) || chr(1) || coalesce(Product_Name, chr(0)))
+             || CASE WHEN Brand_Name IS NULL THEN 'n' ELSE 'v' END
+             || CASE WHEN Product_Name IS NULL THEN 'n' ELSE 'v' END) AS distinct_rows,
+       count(DISTINCT (coalesce(Brand_Name, chr(0)) || chr(1) || coalesce(Product_Name, chr(0)))
+             || CASE WHEN Brand_Name IS NULL THEN 'n' ELSE 'v' END
+             || CASE WHEN Product_Name IS NULL THEN 'n' ELSE 'v' END) > 1 AS conflict,
+       coalesce(list_sort(list_distinct(list(Brand_Name) FILTER (WHERE Brand_Name IS NOT NULL))), []) AS brands
+FROM brand_mapping GROUP BY Product_Id, Site HAVING count(*) >= 2
+"""
+
+KEYWORD_MAPPING_CONFLICTS_SQL = """
+WITH t AS (SELECT DISTINCT KeyWord, Depth_1, Depth_2, Depth_3 FROM keyword_mapping WHERE KeyWord IS NOT NULL),
+g AS (SELECT KeyWord, count(*) AS variants, max(Depth_1) AS max_d1, max(Depth_2) AS max_d2, max(Depth_3) AS max_d3
+      FROM t GROUP BY KeyWord HAVING count(*) >= 2)
+SELECT g.*, EXISTS (SELECT 1 FROM t WHERE t.KeyWord = g.KeyWord AND t.Depth_1 IS NOT DISTINCT FROM g.max_d1
+                    AND t.Depth_2 IS NOT DISTINCT FROM g.max_d2 AND t.Depth_3 IS NOT DISTINCT FROM g.max_d3)
+       AS triple_exists
+FROM g
+"""
+
+UNMAPPED_KEYWORDS_SQL = """
+SELECT Keyword, count(*) AS rows, coalesce(sum(Cost), 0) AS cost, coalesce(sum(Clicks), 0) AS clicks,
+       min(Date) AS first_day
+FROM ad_daily a
+WHERE Keyword IS NOT NULL AND NOT EXISTS (SELECT 1 FROM keyword_mapping k WHERE k.KeyWord = a.Keyword)
+GROUP BY Keyword
+"""
+
+DUPLICATE_FACT_ROWS_SQL = """
+SELECT *, count(*) AS copies FROM ad_daily GROUP BY ALL HAVING count(*) >= 2
+"""
+
+DEDUPE_FACT_LATEST_LOAD_SQL = """
+SELECT Date, Account_Id, Site, Campaign, Ad_Group, Product_Id, Brand_Name, Product_Name, Keyword, Ad_Type,
+       K_Type_D1, K_Type_D2, K_Type_D3, Impressions, Clicks, Cost, Conversions, Revenue, Loaded_At
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY Date, Account_Id, Site, Campaign, Ad_Group, Product_Id, Keyword, Ad_Type
+        ORDER BY Loaded_At DESC NULLS LAST, Clicks DESC NULLS LAST, Cost DESC NULLS LAST,
+                 Brand_Name ASC NULLS FIRST, Product_Name ASC NULLS FIRST, K_Type_D1 ASC NULLS FIRST,
+                 K_Type_D2 ASC NULLS FIRST, K_Type_D3 ASC NULLS FIRST, Impressions ASC NULLS FIRST,
+                 Conversions ASC NULLS FIRST, Revenue ASC NULLS FIRST) AS r
+      FROM ad_daily)
+WHERE r = 1
+"""
+
+# Report-day parsing in SQL: the same formats as the library's parse_report_day.
+_DAY = """CASE
+  WHEN regexp_full_match(trim(report_day), '[0-9]{8}') THEN try_strptime(trim(report_day), '%Y%m%d')::DATE
+  WHEN regexp_full_match(trim(report_day), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    THEN try_strptime(trim(report_day), '%Y-%m-%d')::DATE
+  WHEN regexp_full_match(trim(report_day), '[0-9]{4}[.][0-9]{2}[.][0-9]{2}')
+    THEN try_strptime(trim(report_day), '%Y.%m.%d')::DATE
+  WHEN regexp_full_match(trim(report_day), '[0-9]{1,7}') AND trim(report_day)::INTEGER BETWEEN 1 AND 2958465
+    THEN DATE '1899-12-30' + trim(report_day)::INTEGER
+END"""
+
+REPORT_TABLE_RECONCILIATION_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM report_lines),
+d AS (SELECT account_id AS account, {_DAY} AS day, clicks, cost FROM l),
+r AS (SELECT account, day,
+             coalesce(sum(TRY_CAST(replace(clicks, ',', '') AS BIGINT)), 0) AS report_clicks,
+             coalesce(sum(TRY_CAST(replace(cost, ',', '') AS BIGINT)), 0) AS report_cost
+      FROM d WHERE day IS NOT NULL GROUP BY account, day),
+t AS (SELECT Account_Id AS account, Date AS day, coalesce(sum(Clicks), 0) AS table_clicks,
+             coalesce(sum(Cost), 0) AS table_cost FROM ad_daily GROUP BY ALL)
+SELECT coalesce(r.account, t.account) AS account, coalesce(r.day, t.day) AS day,
+       coalesce(report_clicks, 0) AS report_clicks, coalesce(report_cost, 0) AS report_cost,
+       coalesce(table_clicks, 0) AS table_clicks, coalesce(table_cost, 0) AS table_cost,
+       coalesce(report_clicks, 0) = coalesce(table_clicks, 0) AND coalesce(report_cost, 0) = coalesce(table_cost, 0)
+         AS match
+FROM r FULL OUTER JOIN t ON r.account = t.account AND r.day = t.day
+"""
+
+DELETE_IMPACT_PREVIEW_SQL = """
+SELECT Campaign, Date, count(*) FILTER (WHERE Site = '쿠팡') AS deleted_rows,
+       coalesce(sum(Cost) FILTER (WHERE Site = '쿠팡'), 0) AS deleted_cost,
+       count(*) FILTER (WHERE Site IS NULL OR Site <> '쿠팡') AS kept_rows
+FROM ad_daily
+WHERE Campaign IN (SELECT Campaign FROM delete_requests WHERE sheet_name = '삭제 대상' AND Campaign IS NOT NULL)
+GROUP BY Campaign, Date
+"""
+
+DELETE_LIST_AUDIT_SQL = """
+WITH e AS (SELECT Campaign, count(*) AS entries FROM delete_requests WHERE sheet_name = '삭제 대상' GROUP BY Campaign),
+c AS (SELECT e.Campaign, e.entries,
+             (SELECT count(*) FROM ad_daily a WHERE a.Campaign = e.Campaign AND a.Site = '쿠팡') AS coupang_rows,
+             (SELECT count(*) FROM ad_daily a WHERE a.Campaign = e.Campaign AND (a.Site IS NULL OR a.Site <> '쿠팡'))
+               AS other_rows,
+             coalesce(e.Campaign <> trim(e.Campaign)
+                      AND EXISTS (SELECT 1 FROM ad_daily a WHERE a.Campaign = trim(e.Campaign)), false) AS trimmed_match
+      FROM e)
+SELECT *, CASE WHEN Campaign IS NULL THEN 'null' WHEN coupang_rows + other_rows = 0 THEN 'absent'
+               WHEN coupang_rows = 0 THEN 'other_site_only' ELSE 'found' END AS status
+FROM c
+"""
+
+KEYWORD_CATEGORY_TREE_COUNTS_SQL = """
+WITH k AS (SELECT KeyWord, max(Depth_1) AS Depth_1, max(Depth_2) AS Depth_2, max(Depth_3) AS Depth_3
+           FROM keyword_mapping WHERE KeyWord IS NOT NULL GROUP BY KeyWord),
+s AS (SELECT Keyword, sum(Cost) AS cost FROM ad_daily WHERE Keyword IS NOT NULL GROUP BY Keyword)
+SELECT Depth_1, Depth_2, Depth_3, count(*) AS keywords, coalesce(sum(s.cost), 0) AS cost
+FROM k LEFT JOIN s ON s.Keyword = k.KeyWord GROUP BY Depth_1, Depth_2, Depth_3
+"""
+
+OVERLAPPING_REPORT_DELIVERIES_SQL = f"""
+WITH l AS (SELECT account_id, {_DAY} AS day, file_id FROM report_lines)
+SELECT account_id, day, list_sort(list_distinct(list(file_id))) AS files, count(*) AS lines
+FROM l WHERE day IS NOT NULL GROUP BY account_id, day HAVING count(DISTINCT file_id) >= 2
+"""
+
+REPORT_DISTINCT_DAYS_SQL = f"""
+SELECT report_day, {_DAY} AS day, count(*) AS lines FROM report_lines GROUP BY report_day
+"""
+
+PARSE_REPORT_DAYS_SQL = f"""
+SELECT file_id, line_no, report_day, {_DAY} AS day FROM report_lines
+"""
+
+VALIDATE_PRODUCT_SHEET_SQL = """
+WITH p AS (SELECT *, regexp_replace(trim(product_no), '^([0-9]+)\\.0$', '\\1') AS product_id,
+                  row_number() OVER (PARTITION BY product_no, product_name, brand, site ORDER BY sheet_row_id) AS k
+           FROM product_sheet_rows),
+q AS (SELECT sheet_row_id, product_id,
+             CASE WHEN product_no IS NULL OR trim(product_no) = '' THEN 'missing_id'
+                  WHEN NOT regexp_full_match(product_id, '[0-9]+') THEN 'bad_id'
+                  WHEN brand IS NULL OR trim(brand) = '' THEN 'missing_brand'
+                  WHEN k > 1 THEN 'repeat' END AS problem
+      FROM p)
+SELECT sheet_row_id, product_id, problem, problem IS NULL AS valid FROM q
+"""

@@ -219,3 +219,162 @@ def day_shard_labels(spark: SparkSession, root: str, prefix: str = "ad_total_",
     """Shard label of every day in the table: prefix plus the shifted, formatted day."""
     days = _ad(spark, root).select("Date").distinct()
     return days.select("Date", day_label("Date", prefix, pattern, offset_days).alias("label"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Each constant states in plain SQL what the report of the same name returns; the
+# tests run it over the same tables and compare.
+
+DAILY_SITE_TOTALS_SQL = """
+SELECT Date, Site, coalesce(sum(Impressions), 0) AS impressions, coalesce(sum(Clicks), 0) AS clicks,
+       coalesce(sum(Cost), 0) AS cost, coalesce(sum(Conversions), 0) AS conversions,
+       coalesce(sum(Revenue), 0) AS revenue, count(*) AS rows
+FROM ad_daily GROUP BY Date, Site
+"""
+
+CAMPAIGN_DAILY_KPIS_SQL = """
+WITH s AS (
+  SELECT Campaign, Site, Date, coalesce(sum(Impressions), 0) AS impressions, coalesce(sum(Clicks), 0) AS clicks,
+         coalesce(sum(Cost), 0) AS cost, coalesce(sum(Conversions), 0) AS conversions,
+         coalesce(sum(Revenue), 0) AS revenue
+  FROM ad_daily WHERE Campaign IS NOT NULL GROUP BY Campaign, Site, Date)
+SELECT *, CASE WHEN impressions <> 0 THEN clicks::DOUBLE / impressions END AS ctr,
+       CASE WHEN clicks <> 0 THEN cost::DOUBLE / clicks END AS cpc,
+       CASE WHEN clicks <> 0 THEN conversions::DOUBLE / clicks END AS cvr,
+       CASE WHEN cost <> 0 THEN revenue::DOUBLE / cost END AS roas
+FROM s
+"""
+
+BRAND_SPEND_SHARE_MONTHLY_SQL = """
+WITH s AS (SELECT date_trunc('month', Date)::DATE AS month, Site, Brand_Name, coalesce(sum(Cost), 0) AS cost
+           FROM ad_daily GROUP BY ALL)
+SELECT month, Site, Brand_Name, cost,
+       CASE WHEN sum(cost) OVER (PARTITION BY month, Site) <> 0
+            THEN cost::DOUBLE / sum(cost) OVER (PARTITION BY month, Site) END AS share
+FROM s
+"""
+
+AD_TYPE_MIX_BY_SITE_MONTH_SQL = """
+WITH s AS (SELECT date_trunc('month', Date)::DATE AS month, Site, Ad_Type, coalesce(sum(Cost), 0) AS cost
+           FROM ad_daily GROUP BY ALL)
+SELECT month, Site, Ad_Type, cost,
+       CASE WHEN sum(cost) OVER (PARTITION BY month, Site) <> 0
+            THEN cost::DOUBLE / sum(cost) OVER (PARTITION BY month, Site) END AS share
+FROM s
+"""
+
+KEYWORD_PERFORMANCE_BY_CATEGORY_SQL = """
+SELECT K_Type_D1, K_Type_D2, K_Type_D3, Keyword, coalesce(sum(Impressions), 0) AS impressions,
+       coalesce(sum(Clicks), 0) AS clicks, coalesce(sum(Cost), 0) AS cost,
+       coalesce(sum(Conversions), 0) AS conversions, count(DISTINCT Date) AS days
+FROM ad_daily GROUP BY K_Type_D1, K_Type_D2, K_Type_D3, Keyword
+"""
+
+TOP_KEYWORDS_BY_SPEND_PER_CATEGORY_SQL = """
+WITH s AS (SELECT K_Type_D1, Keyword, coalesce(sum(Cost), 0) AS cost FROM ad_daily
+           WHERE Keyword IS NOT NULL GROUP BY K_Type_D1, Keyword),
+r AS (SELECT *, row_number() OVER (PARTITION BY K_Type_D1 ORDER BY cost DESC, Keyword ASC) AS rank FROM s)
+SELECT K_Type_D1, rank::INTEGER AS rank, Keyword, cost FROM r WHERE rank <= 10
+"""
+
+LATE_ARRIVALS_BY_DAY_SQL = """
+SELECT Date, Site, count(*) AS rows,
+       count(*) FILTER (WHERE (Loaded_At::DATE - Date) >= 2) AS late_rows,
+       max(Loaded_At::DATE - Date)::INTEGER AS max_lag_days,
+       coalesce(sum(Cost) FILTER (WHERE (Loaded_At::DATE - Date) >= 2), 0) AS late_cost
+FROM ad_daily GROUP BY Date, Site
+"""
+
+BACKFILL_COVERAGE_BY_SITE_DAY_SQL = """
+SELECT Date, Site, count(*) AS rows, count(Brand_Name) AS brand_filled, count(Ad_Type) AS ad_type_filled,
+       count(K_Type_D1) AS category_filled, count(Brand_Name)::DOUBLE / count(*) AS brand_rate,
+       count(Ad_Type)::DOUBLE / count(*) AS ad_type_rate, count(K_Type_D1)::DOUBLE / count(*) AS category_rate
+FROM ad_daily GROUP BY Date, Site
+"""
+
+CAMPAIGN_LIFETIME_SQL = """
+SELECT Campaign, min(Date) AS first_day, max(Date) AS last_day, count(DISTINCT Date) AS active_days,
+       coalesce(list_sort(list_distinct(list(Site) FILTER (WHERE Site IS NOT NULL))), []) AS sites,
+       coalesce(sum(Clicks), 0) AS clicks, coalesce(sum(Cost), 0) AS cost, coalesce(sum(Revenue), 0) AS revenue
+FROM ad_daily WHERE Campaign IS NOT NULL GROUP BY Campaign
+"""
+
+WEEKLY_SPEND_CHANGE_SQL = """
+WITH w AS (SELECT Site, date_trunc('week', Date)::DATE AS week, coalesce(sum(Cost), 0) AS cost
+           FROM ad_daily GROUP BY ALL)
+SELECT a.Site, a.week, a.cost, coalesce(b.cost, 0) AS prev_cost, a.cost - coalesce(b.cost, 0) AS change,
+       CASE WHEN coalesce(b.cost, 0) <> 0 THEN (a.cost - b.cost)::DOUBLE / b.cost END AS change_rate
+FROM w a LEFT JOIN w b ON a.Site IS NOT DISTINCT FROM b.Site AND b.week = a.week - INTERVAL 7 DAY
+"""
+
+ROLLING_7DAY_CTR_PER_CAMPAIGN_SQL = """
+WITH d AS (SELECT Campaign, Date, coalesce(sum(Clicks), 0) AS clicks, coalesce(sum(Impressions), 0) AS imps
+           FROM ad_daily WHERE Campaign IS NOT NULL GROUP BY Campaign, Date)
+SELECT a.Campaign, a.Date, sum(b.clicks) AS clicks_7d, sum(b.imps) AS impressions_7d,
+       CASE WHEN sum(b.imps) <> 0 THEN sum(b.clicks)::DOUBLE / sum(b.imps) END AS ctr_7d
+FROM d a JOIN d b ON a.Campaign = b.Campaign AND b.Date BETWEEN a.Date - 6 AND a.Date
+GROUP BY a.Campaign, a.Date
+"""
+
+SPEND_ANOMALIES_PER_CAMPAIGN_SQL = """
+WITH d AS (SELECT Campaign, Date, coalesce(sum(Cost), 0) AS cost FROM ad_daily
+           WHERE Campaign IS NOT NULL GROUP BY Campaign, Date),
+b AS (SELECT a.Campaign, a.Date, a.cost, count(p.Date) AS active,
+             coalesce(sum(p.cost), 0)::DOUBLE AS s1, coalesce(sum(p.cost::DOUBLE * p.cost), 0) AS s2
+      FROM d a LEFT JOIN d p ON p.Campaign = a.Campaign AND p.Date BETWEEN a.Date - 28 AND a.Date - 1
+      GROUP BY a.Campaign, a.Date, a.cost),
+s AS (SELECT *, s1 / 28 AS mean, sqrt(greatest(s2 / 28 - (s1 / 28) * (s1 / 28), 0)) AS std FROM b)
+SELECT Campaign, Date, cost, mean, std, (cost - mean) / std AS z
+FROM s WHERE active >= 7 AND std > 0 AND abs((cost - mean) / std) > 3
+"""
+
+BRAND_SITE_MONTH_ROLLUP_SQL = """
+WITH a AS (SELECT Site, Brand_Name, date_trunc('month', Date)::DATE AS month, Cost, Revenue FROM ad_daily)
+SELECT 'site_brand_month' AS level, Site, Brand_Name, month, coalesce(sum(Cost), 0) AS cost,
+       coalesce(sum(Revenue), 0) AS revenue, count(*) AS rows FROM a GROUP BY Site, Brand_Name, month
+UNION ALL
+SELECT 'site_month', Site, NULL, month, coalesce(sum(Cost), 0), coalesce(sum(Revenue), 0), count(*)
+FROM a GROUP BY Site, month
+UNION ALL
+SELECT 'site', Site, NULL, NULL, coalesce(sum(Cost), 0), coalesce(sum(Revenue), 0), count(*) FROM a GROUP BY Site
+UNION ALL
+SELECT 'total', NULL, NULL, NULL, coalesce(sum(Cost), 0), coalesce(sum(Revenue), 0), count(*) FROM a
+"""
+
+NEW_PRODUCTS_FIRST_SEEN_SQL = """
+WITH f AS (SELECT Product_Id, Site, min(Date) AS first_day FROM ad_daily
+           WHERE Product_Id IS NOT NULL AND Site IS NOT NULL GROUP BY ALL)
+SELECT f.Product_Id, f.Site, f.first_day, coalesce(sum(a.Cost), 0) AS first_week_cost, count(*) AS first_week_rows
+FROM f JOIN ad_daily a ON a.Product_Id = f.Product_Id AND a.Site = f.Site
+ AND a.Date >= f.first_day AND a.Date < f.first_day + 7
+GROUP BY f.Product_Id, f.Site, f.first_day
+"""
+
+CAMPAIGN_SITE_OVERLAP_SQL = """
+WITH s AS (SELECT Campaign, Site, count(*) AS rows, coalesce(sum(Cost), 0) AS cost, min(Date) AS first_day,
+                  max(Date) AS last_day
+           FROM ad_daily WHERE Campaign IS NOT NULL AND Site IS NOT NULL GROUP BY Campaign, Site)
+SELECT * FROM s WHERE Campaign IN (SELECT Campaign FROM s GROUP BY Campaign HAVING count(*) >= 2)
+"""
+
+MISSING_DAYS_PER_SITE_SQL = """
+WITH p AS (SELECT DISTINCT Site, Date FROM ad_daily WHERE Site IS NOT NULL),
+span AS (SELECT Site, min(Date) AS lo, max(Date) AS hi FROM p GROUP BY Site),
+cal AS (SELECT Site, unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS day FROM span),
+m AS (SELECT c.Site, c.day FROM cal c ANTI JOIN p ON p.Site = c.Site AND p.Date = c.day),
+g AS (SELECT *, day - (row_number() OVER (PARTITION BY Site ORDER BY day))::INTEGER AS grp FROM m)
+SELECT Site, day, min(day) OVER (PARTITION BY Site, grp) AS gap_start, max(day) OVER (PARTITION BY Site, grp) AS gap_end
+FROM g
+"""
+
+CAMPAIGN_LIST_PER_DAY_SQL = """
+SELECT Site, Date,
+       coalesce(array_to_string(list_sort(list_distinct(list(Campaign) FILTER (WHERE Campaign IS NOT NULL))), ','), '')
+         AS campaigns,
+       count(DISTINCT Campaign) AS n_campaigns
+FROM ad_daily GROUP BY Site, Date
+"""
+
+DAY_SHARD_LABELS_SQL = """
+SELECT DISTINCT Date, 'ad_total_' || strftime(Date, '%Y%m%d') AS label FROM ad_daily
+"""
