@@ -20,8 +20,11 @@ CSV_WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
 }
+# Reading back: an unquoted empty field is NULL and a quoted "" is ''. The parser hands an
+# unquoted empty field over as the null marker below, which then reads as NULL.
 CSV_READ_OPTIONS = {
     "header": "true", "escape": '"', "quote": '"', "multiLine": "true",
+    "nullValue": "\u0001", "emptyValue": "",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "enforceSchema": "false",
