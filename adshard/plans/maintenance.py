@@ -369,7 +369,7 @@ def brand_mapping_upsert(spark: SparkSession, root: str) -> DataFrame:
     return read_published(spark, table_root)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB dialect)
 # The table after each job, written as one SELECT over the original tables.
 
 _AD_HEAD = "Date, Account_Id, Site, Campaign, Ad_Group, Product_Id"

@@ -244,7 +244,7 @@ def validate_product_sheet(spark: SparkSession, root: str, quarantine: str | Non
     return checked.select("sheet_row_id", "product_id", "problem", F.col("problem").isNull().alias("valid"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB dialect)
 
 AD_ROWS_IN_DATE_RANGE_SQL = """
 SELECT * FROM ad_daily WHERE Date >= DATE '2022-03-10' AND Date < DATE '2022-04-01'

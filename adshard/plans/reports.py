@@ -221,7 +221,7 @@ def day_shard_labels(spark: SparkSession, root: str, prefix: str = "ad_total_",
     return days.select("Date", day_label("Date", prefix, pattern, offset_days).alias("label"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB dialect)
 # Each constant states in plain SQL what the report of the same name returns; the
 # tests run it over the same tables and compare.
 

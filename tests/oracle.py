@@ -1,4 +1,4 @@
-"""Running reference SQL in DuckDB and comparing its rows with a Spark result."""
+"""Running expected-result SQL in DuckDB and comparing its rows with a Spark result."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement returns exactly that statement's rows."""
+"""Every query with an expected-result SQL statement returns exactly that statement's rows."""
 
 from __future__ import annotations
 
