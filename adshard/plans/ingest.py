@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adshard.functions import parse_count, parse_report_day
 from adshard.functions.text import is_count_cell
 from adshard.schema import (
-    AD_DAILY_COLUMNS, COUPANG, REPORT_LINE_COLUMNS, REPORT_TSV_FIELDS, REPORT_TSV_HEADER,
+    COUPANG, REPORT_LINE_COLUMNS, REPORT_TSV_FIELDS, REPORT_TSV_HEADER,
 )
 from adshard.session import hadoop_fs, work_dir
 from adshard.sinks.csv import export_csv, read_csv_export, split_daily_csv
