@@ -484,3 +484,39 @@ UNION ALL
 SELECT 'delete_listed_campaigns', Date, count(*) FROM ad_daily
  WHERE Site = '쿠팡' AND Campaign IN (SELECT Campaign FROM l) GROUP BY Date
 """
+
+MAINTENANCE_RUN_ALL_SQL = f"""
+WITH s1 AS (
+  SELECT {_AD_HEAD}, Brand_Name, Product_Name, Keyword,
+         CASE WHEN Date >= DATE '2021-01-01' AND Date < DATE '2022-03-01' AND Site = '위메프' AND Ad_Type IS NULL
+                   AND Keyword IS NOT NULL THEN '수동 키워드' ELSE Ad_Type END AS Ad_Type,
+         K_Type_D1, K_Type_D2, K_Type_D3, {_AD_TAIL}
+  FROM ad_daily),
+d AS (SELECT DISTINCT Product_Id, Brand_Name, Site, Product_Name FROM brand_mapping WHERE Product_Id IS NOT NULL),
+m AS (SELECT Product_Id, Site, any_value(Brand_Name) AS b, any_value(Product_Name) AS p
+      FROM d GROUP BY Product_Id, Site HAVING count(*) = 1),
+s2 AS (
+  SELECT s1.Date, s1.Account_Id, s1.Site, s1.Campaign, s1.Ad_Group, s1.Product_Id,
+         CASE WHEN sel THEN m.b ELSE s1.Brand_Name END AS Brand_Name,
+         CASE WHEN sel THEN m.p ELSE s1.Product_Name END AS Product_Name,
+         s1.Keyword, s1.Ad_Type, s1.K_Type_D1, s1.K_Type_D2, s1.K_Type_D3,
+         s1.Impressions, s1.Clicks, s1.Cost, s1.Conversions, s1.Revenue, s1.Loaded_At
+  FROM (SELECT *, (Date >= DATE '2022-03-10' AND Date < DATE '2022-04-01' AND Brand_Name IS NULL) AS sel FROM s1) s1
+  LEFT JOIN m ON s1.Product_Id = m.Product_Id AND s1.Site = m.Site),
+k AS (SELECT KeyWord, max(Depth_1) AS d1, max(Depth_2) AS d2, max(Depth_3) AS d3
+      FROM keyword_mapping WHERE KeyWord IS NOT NULL GROUP BY KeyWord),
+s3 AS (
+  SELECT s2.* REPLACE (
+           CASE WHEN sel THEN d1 ELSE s2.K_Type_D1 END AS K_Type_D1,
+           CASE WHEN sel THEN d2 ELSE s2.K_Type_D2 END AS K_Type_D2,
+           CASE WHEN sel THEN d3 ELSE s2.K_Type_D3 END AS K_Type_D3)
+  FROM (SELECT s2.*, k.d1, k.d2, k.d3,
+               (s2.Date >= DATE '2021-03-10' AND s2.Date < DATE '2022-04-01' AND s2.K_Type_D1 IS NULL
+                AND k.KeyWord IS NOT NULL) AS sel
+        FROM s2 LEFT JOIN k ON s2.Keyword = k.KeyWord) s2)
+SELECT {_AD_HEAD}, Brand_Name, Product_Name, Keyword, Ad_Type, K_Type_D1, K_Type_D2, K_Type_D3, {_AD_TAIL}
+FROM s3
+WHERE (Date >= DATE '2022-02-05' AND Date < DATE '2022-04-01' AND Site = '쿠팡') IS NOT TRUE
+  AND (Site = '쿠팡' AND Campaign IN (
+    SELECT Campaign FROM delete_requests WHERE sheet_name = '삭제 대상' AND Campaign IS NOT NULL)) IS NOT TRUE
+"""

@@ -29,6 +29,7 @@ PAIRS = [
     (maintenance, "delete_listed_campaigns"), (maintenance, "mutation_affected_counts"),
     (maintenance, "spend_by_site_category_after_backfill"), (maintenance, "spend_by_brand_after_backfill"),
     (maintenance, "append_product_mappings"), (maintenance, "brand_mapping_upsert"),
+    (maintenance, "maintenance_run_all"),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
