@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import functools
 import hashlib
 import os
 from collections.abc import Iterator, Sequence
@@ -83,6 +84,11 @@ class ByteBpe:
         with open(path, "rb") as lines:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
+    @functools.cached_property
+    def encoder(self) -> PretokenEncoder:
+        """An encoder of whole texts that a Python worker keeps for all its tasks."""
+        return PretokenEncoder(self.encode)
+
     def encode(self, pretokens: Sequence[str]) -> list[list[int]]:
         """The ids of each pre-token: one if the vocabulary holds it whole, else those of its merged bytes."""
         raw = [p.encode("utf-8") for p in pretokens]
@@ -138,7 +144,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, keep_ids: bool = False) -
     bpe = spark.sparkContext.broadcast(ByteBpe.from_file(ranks_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PretokenEncoder(bpe.value.encode)
+        encoder = bpe.value.encoder
         for batch in W.slices(batches, max_bytes=1 << 21):
             ids, first = encoder.encode(batch.column("text"))
             parts = [ids[a:b] for a, b in zip(first[:-1], first[1:])]

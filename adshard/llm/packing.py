@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -17,6 +18,24 @@ from adshard.session import checkpoint_root, ship_package
 from adshard.sources.tables import read_table
 
 
+class JsonTokenizer:
+    """A tokenizer's definition, from which each Python worker makes one encoder for all its tasks."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as source:
+            self._definition = source.read()
+
+    @functools.cached_property
+    def encoder(self) -> PretokenEncoder:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.id_type = np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        return PretokenEncoder(lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+
+
 def tokenize_and_cut(docs: DataFrame, tokenizer_json: str, limit: int = 2048, end_id: int = 0,
                      keep_ids: bool = False) -> DataFrame:
     """The token ids of every text and ``end_id``, in pieces of at most ``limit`` tokens.
@@ -29,20 +48,10 @@ def tokenize_and_cut(docs: DataFrame, tokenizer_json: str, limit: int = 2048, en
     and gives ``end_id`` alone; every input row is tokenised.
     """
     ship_package(docs.sparkSession)
-    with open(tokenizer_json, encoding="utf-8") as source:
-        definition = docs.sparkSession.sparkContext.broadcast(source.read())
+    tokenizer = docs.sparkSession.sparkContext.broadcast(JsonTokenizer(tokenizer_json))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-
-        def encode_new(pretokens):
-            return [e.ids for e in tokenizer.encode_batch_fast(pretokens, add_special_tokens=False)]
-
-        encoder = PretokenEncoder(encode_new)
+        encoder = tokenizer.value.encoder
         for batch in W.slices(batches, max_bytes=1 << 21):
             ids, first = encoder.encode(batch.column("text"))
             n = len(first) - 1
@@ -60,7 +69,7 @@ def tokenize_and_cut(docs: DataFrame, tokenizer_json: str, limit: int = 2048, en
                        pa.array(length), pa.array(crc, pa.int64())]
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
             if keep_ids:  # the pieces follow one another without gaps
-                packed = ids.astype(np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
+                packed = ids.astype(tokenizer.value.id_type)
                 ends = pa.py_buffer((np.append(at, len(ids)) * packed.itemsize).astype(np.int32))
                 columns.append(pa.BinaryArray.from_buffers(pa.binary(), len(at), [None, ends, pa.py_buffer(packed)]))
                 names.append("ids")

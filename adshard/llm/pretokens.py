@@ -63,7 +63,7 @@ def split(code: np.ndarray, text_start: np.ndarray) -> np.ndarray:
 class PretokenEncoder:
     """Token ids of texts from the ids of their pre-tokens, which it remembers within a bound."""
 
-    def __init__(self, encode_new: Callable[[Sequence[str]], Sequence[Sequence[int]]], remembered: int = 400_000):
+    def __init__(self, encode_new: Callable[[Sequence[str]], Sequence[Sequence[int]]], remembered: int = 800_000):
         self._encode_new = encode_new
         self._remembered = remembered
         self._ids: dict[int, bytes] = {}
