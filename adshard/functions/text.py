@@ -25,7 +25,7 @@ def parse_count(c: Column | str) -> Column:
 def is_count_cell(c: Column | str) -> Column:
     """TRUE when a number cell is NULL, '-', or digits with optional ',' thousands separators."""
     col = _col(c)
-    digits = col.rlike(r"^([0-9]{1,3}(,[0-9]{3})+|[0-9]+)$") & parse_count(col).isNotNull()
+    digits = col.rlike(r"^([0-9]{1,3}(,[0-9]{3})+|[0-9]+)\z") & parse_count(col).isNotNull()
     return col.isNull() | (col == "-") | digits
 
 
@@ -36,13 +36,13 @@ def sheet_product_id(c: Column | str) -> Column:
     """
     col = _col(c)
     return F.when(col == "", F.lit(None).cast("string")).otherwise(
-        F.regexp_replace(col, r"^([0-9]+)\.0$", "$1")
+        F.regexp_replace(col, r"^([0-9]+)\.0\z", "$1")
     )
 
 
 def clean_product_no(c: Column | str) -> Column:
     """Product number trimmed of outer spaces and of a float's trailing '.0'."""
-    return F.regexp_replace(F.trim(_col(c)), r"^([0-9]+)\.0$", "$1")
+    return F.regexp_replace(F.trim(_col(c)), r"^([0-9]+)\.0\z", "$1")
 
 
 def join_strings(c: Column | str, sep: str = ",") -> Column:

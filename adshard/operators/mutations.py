@@ -13,13 +13,13 @@ by one is invisible to the next.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Any, Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adshard.operators.relational import all_not_null, bounded_broadcast
+from adshard.operators.relational import all_not_null
 
 DELETED = "_deleted"
 
@@ -32,14 +32,13 @@ def hit_col(i: int) -> str:
 class Mutation:
     """One UPDATE or DELETE statement over a table.
 
-    ``bind(df, tag)`` returns the frame with any helper columns (named with ``tag``),
+    ``bind(df, tag)`` gets the frame with the flag ``DELETED`` and returns it with any helper columns (named with ``tag``),
     the selection condition, the assignments and the helper names to drop.
     """
 
     name: str
     is_delete: bool
     bind: Callable[[DataFrame, str], tuple[DataFrame, Column, dict[str, Column], list[str]]]
-    broadcast_ok: bool = field(default=True)
 
 
 def _lit_or_col(v: Any) -> Column:
@@ -68,7 +67,6 @@ def lookup_update(name: str, mapping: DataFrame, on: Sequence[str], assign: Mapp
     sources = sorted(set(assign.values()))
     reduced = mapping.filter(all_not_null(on)).groupBy(*on).agg(
         F.count(F.lit(1)).alias("_n"), *[F.any_value(c).alias(c) for c in sources])
-    reduced, small = bounded_broadcast(reduced)
 
     def bind(df, tag):
         m = reduced.select(
@@ -79,7 +77,7 @@ def lookup_update(name: str, mapping: DataFrame, on: Sequence[str], assign: Mapp
         cond = [F.col(k) == F.col(f"{tag}_key_{k}") for k in on]
         out = df.join(m, cond, "left")
         n = F.coalesce(F.col(f"{tag}_n"), F.lit(0))
-        hit = F.coalesce(where, F.lit(False))
+        hit = F.coalesce(where, F.lit(False)) & ~F.col(DELETED)
         if fail_on_duplicates:
             msg = F.concat(F.lit(f"{name}: mapping key has several rows: "),
                            F.concat_ws("|", *[F.coalesce(F.col(k), F.lit("NULL")) for k in on]))
@@ -88,7 +86,7 @@ def lookup_update(name: str, mapping: DataFrame, on: Sequence[str], assign: Mapp
         helpers = [f"{tag}_key_{k}" for k in on] + [f"{tag}_n"] + [f"{tag}_v_{c}" for c in sources]
         return out, hit, values, helpers
 
-    return Mutation(name, False, bind, small)
+    return Mutation(name, False, bind)
 
 
 def join_update(name: str, source: DataFrame, on: Mapping[str, str], assign: Mapping[str, str],
@@ -104,7 +102,6 @@ def join_update(name: str, source: DataFrame, on: Mapping[str, str], assign: Map
     sources = sorted(set(assign.values()))
     reduced = source.filter(all_not_null(src_keys)).groupBy(*src_keys).agg(
         F.count(F.lit(1)).alias("_n"), *[F.any_value(c).alias(c) for c in sources])
-    reduced, small = bounded_broadcast(reduced)
 
     def bind(df, tag):
         m = reduced.select(
@@ -115,7 +112,7 @@ def join_update(name: str, source: DataFrame, on: Mapping[str, str], assign: Map
         cond = [F.col(tk) == F.col(f"{tag}_key_{i}") for i, tk in enumerate(on)]
         out = df.join(m, cond, "left")
         n = F.coalesce(F.col(f"{tag}_n"), F.lit(0))
-        hit = F.coalesce(where, F.lit(False)) & (n > 0)
+        hit = F.coalesce(where, F.lit(False)) & (n > 0) & ~F.col(DELETED)
         if fail_on_duplicates:
             hit = F.when(hit & (n > 1), F.raise_error(F.lit(f"{name}: a row matches several source rows"))
                          .cast("boolean")).otherwise(hit)
@@ -123,7 +120,7 @@ def join_update(name: str, source: DataFrame, on: Mapping[str, str], assign: Map
         helpers = [f"{tag}_key_{i}" for i in range(len(src_keys))] + [f"{tag}_n"] + [f"{tag}_v_{c}" for c in sources]
         return out, hit, values, helpers
 
-    return Mutation(name, False, bind, small)
+    return Mutation(name, False, bind)
 
 
 def where_delete(name: str, where: Column) -> Mutation:
@@ -142,7 +139,6 @@ def keys_delete(name: str, keys: DataFrame, on: Mapping[str, str], where: Column
     """
     key_cols = list(on.values())
     distinct = keys.select(*key_cols).filter(all_not_null(key_cols)).distinct()
-    distinct, small = bounded_broadcast(distinct)
 
     def bind(df, tag):
         m = distinct.select(*[F.col(kc).alias(f"{tag}_key_{i}") for i, kc in enumerate(key_cols)]) \
@@ -154,7 +150,7 @@ def keys_delete(name: str, keys: DataFrame, on: Mapping[str, str], where: Column
             hit = hit & F.coalesce(where, F.lit(False))
         return out, hit, {}, [f"{tag}_key_{i}" for i in range(len(key_cols))] + [f"{tag}_listed"]
 
-    return Mutation(name, True, bind, small)
+    return Mutation(name, True, bind)
 
 
 def mark(df: DataFrame, mutations: Sequence[Mutation], chained: bool = True) -> DataFrame:

@@ -10,10 +10,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that a join may broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
 def as_date(value: Any) -> _dt.date:
     """A date from a ``datetime.date`` or an ISO ``yyyy-MM-dd`` string."""
     if isinstance(value, _dt.datetime):
@@ -73,19 +69,6 @@ def max_per_key(mapping: DataFrame, keys: Sequence[str], columns: Sequence[str])
     return mapping.groupBy(*keys).agg(*[F.max(c).alias(c) for c in columns])
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Larger sides are left to the
-    planner's shuffle join (with adaptive skew handling). Returns the frame and
-    whether it was marked.
-    """
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(df), True
-    return df, False
-
-
 def match_keys(df: DataFrame, keys: DataFrame, on: Mapping[str, str]) -> DataFrame:
     """Rows of ``df`` whose ``on`` columns equal a row of ``keys`` (a semi join).
 
@@ -93,7 +76,6 @@ def match_keys(df: DataFrame, keys: DataFrame, on: Mapping[str, str]) -> DataFra
     most once however often its key is listed. NULL never matches.
     """
     k = keys.select(*[F.col(kc).alias(f"_k_{dc}") for dc, kc in on.items()]).distinct()
-    k, _ = bounded_broadcast(k)
     cond = [F.col(dc) == F.col(f"_k_{dc}") for dc in on]
     return df.join(k, cond, "left_semi")
 
@@ -121,7 +103,6 @@ def lookup_scalar(df: DataFrame, mapping: DataFrame, on: Sequence[str], columns:
         F.count(F.lit(1)).alias(f"{prefix}n"),
         *[F.any_value(c).alias(f"{prefix}{c}") for c in columns],
     ).withColumnsRenamed({k: f"{prefix}key_{k}" for k in on})
-    reduced, _ = bounded_broadcast(reduced)
     cond = [F.col(k) == F.col(f"{prefix}key_{k}") for k in on]
     out = df.join(reduced, cond, "left").drop(*[f"{prefix}key_{k}" for k in on])
     n = F.coalesce(F.col(f"{prefix}n"), F.lit(0)).cast("bigint")

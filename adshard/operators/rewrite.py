@@ -4,18 +4,20 @@ Parquet has no UPDATE or DELETE, so ``rewrite_days`` does it the Spark way:
 
 1. One aggregation over the days in scope counts, per day, the rows each
    mutation selects and the rows that survive. Only these counts reach the driver.
-2. Days with selected rows and survivors are rewritten in one job with dynamic
-   partition overwrite; untouched days are never opened for writing.
-3. Days whose rows were all deleted are overwritten with an empty partition, so
-   the day no longer holds rows.
-
-If a mutation fails (such as a duplicate mapping key) the failure comes in step 1,
-before anything is written. The commit is not atomic across days; the table jobs
-are idempotent, so running a job again after a stop gives the same table.
+   If a mutation fails (such as a duplicate mapping key), it fails here.
+2. One job writes all changed days in full to a side folder inside the table's folder,
+   where readers don't look.
+3. Each changed day's folder is swapped by renames: the old one moves to the side
+   folder, the new one takes its place. A day without rows left only moves away.
+
+A run that stops during step 3 leaves a side folder marked ready; the next run first
+finishes its swaps. A run that stops earlier has changed nothing. The replaced days stay
+in the side folder until someone removes it. One writer at a time may use a table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -26,6 +28,7 @@ from pyspark.sql import types as T
 
 from adshard.operators.mutations import DELETED, Mutation, hit_col, mark
 from adshard.operators.relational import in_date_range
+from adshard.session import hadoop_fs
 
 AFFECTED_SCHEMA = T.StructType([
     T.StructField("job", T.StringType()), T.StructField("Date", T.DateType()),
@@ -70,6 +73,7 @@ def rewrite_days(spark: SparkSession, path: str, schema: T.StructType, mutations
     partitions are scanned; leave them out when any day may change. Returns the
     selected-row count per mutation and day, for days with at least one.
     """
+    finish_open_swaps(spark, path)
     table = read_partitioned(spark, path, schema)
     scope = table
     if start is not None and end is not None:
@@ -91,24 +95,59 @@ def rewrite_days(spark: SparkSession, path: str, schema: T.StructType, mutations
     rewrite = sorted(r[date_col] for r in rows if r["kept"] > 0)
     emptied = sorted(r[date_col] for r in rows if r["kept"] == 0)
 
-    if rewrite:
+    if rows:
+        side = f"{path.rstrip('/')}/_replaced-{uuid.uuid4().hex[:12]}"
         fresh = mark(table.filter(F.col(date_col).isin(rewrite)), mutations)
         out = fresh.filter(~F.col(DELETED)).select(*schema.fieldNames())
-        if not all(m.broadcast_ok for m in mutations):
-            # After a shuffle join every task holds rows of every day; regroup by day
-            # (spread over a few tasks each) so each day is written as few files.
-            spread = F.pmod(F.xxhash64(*schema.fieldNames()), F.lit(4))
-            out = out.repartition(date_col, spread)
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(date_col).parquet(path))
-    if emptied:
-        body = T.StructType([f for f in schema.fields if f.name != date_col])
-        empty = spark.createDataFrame([], body)
+        # Large days are split over several files, small ones are one file each.
+        out.hint("rebalance", F.col(date_col)).write.partitionBy(date_col).parquet(f"{side}/new")
+        fs, root = hadoop_fs(spark, side)
         for day in emptied:
-            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{date_col}={day.isoformat()}")
+            fs.mkdirs(_child(spark, root, f"gone/{date_col}={day.isoformat()}"))
+        fs.mkdirs(_child(spark, root, "old"))
+        fs.mkdirs(_child(spark, root, READY))
+        _swap_days(spark, path, side)
     return RewriteResult(affected, rewrite, emptied)
 
 
+READY, DONE = "_ready", "_done"
+
+
+def _child(spark: SparkSession, parent: Any, name: str) -> Any:
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(parent, name)
+
+
+def _move(fs: Any, source: Any, target: Any) -> None:
+    if not fs.rename(source, target):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def _swap_days(spark: SparkSession, path: str, side: str) -> None:
+    """Put the new days of a side folder in place of the old ones; may be called again after a stop."""
+    fs, table = hadoop_fs(spark, path)
+    _, root = hadoop_fs(spark, side)
+    for kind in ("new", "gone"):
+        folder = _child(spark, root, kind)
+        for day in sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else ():
+            if "=" not in day:
+                continue
+            current, old = _child(spark, table, day), _child(spark, root, f"old/{day}")
+            if fs.exists(current) and not fs.exists(old):
+                _move(fs, current, old)
+            if kind == "new":
+                _move(fs, _child(spark, folder, day), current)
+    _move(fs, _child(spark, root, READY), _child(spark, root, DONE))
+
+
+def finish_open_swaps(spark: SparkSession, path: str) -> None:
+    """Complete the swaps of a run that stopped between them."""
+    fs, table = hadoop_fs(spark, path)
+    for status in fs.listStatus(table):
+        side = status.getPath()
+        if side.getName().startswith("_replaced-") and fs.exists(_child(spark, side, READY)):
+            _swap_days(spark, path, side.toString())
+
+
 def count_hits(df: DataFrame, mutations: Sequence[Mutation], date_col: str = "Date",
                chained: bool = False) -> DataFrame:
     """Per mutation and day, the rows each would select, without writing anything.

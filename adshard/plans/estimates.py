@@ -39,5 +39,9 @@ def approx_top_keywords_by_clicks(spark: SparkSession, root: str, k: int = 100)
 
 
 def sample_rows_per_day(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Each daily row kept independently with probability ``fraction``; the same seed, the same sample."""
-    return read_table(spark, root, "ad_daily").sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each daily row kept independently with probability ``fraction``; the same seed, the same sample.
+
+    A row is judged by a hash of its place in its file, so how Spark splits the files changes nothing.
+    """
+    place = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
+    return read_table(spark, root, "ad_daily").filter(F.pmod(place, F.lit(1 << 30)) < F.lit(int(fraction * (1 << 30))))

@@ -150,7 +150,7 @@ MAPPED_BRAND_SPEND_SQL = """
 SELECT a.Site, m.Brand_Name, count(*) AS rows, coalesce(sum(a.Cost), 0) AS cost,
        count(DISTINCT k.Depth_1) AS categories
 FROM ad_daily a
-JOIN (SELECT DISTINCT Product_Id, Site, Brand_Name FROM brand_mapping) m
+JOIN (SELECT Product_Id, Site, max(Brand_Name) AS Brand_Name FROM brand_mapping GROUP BY Product_Id, Site) m
   ON a.Product_Id = m.Product_Id AND a.Site = m.Site
 LEFT JOIN (SELECT KeyWord, max(Depth_1) AS Depth_1 FROM keyword_mapping GROUP BY KeyWord) k
   ON a.Keyword = k.KeyWord

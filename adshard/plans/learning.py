@@ -9,6 +9,8 @@ all pairs within a group, and cut the lineage with a reliable checkpoint each st
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, StringIndexer
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adshard.functions import normalize_text, total
+from adshard.operators.graph import connected_components
 from adshard.plans.maintenance import reduce_keyword_mapping
 from adshard.schema import MARKETPLACES
 from adshard.session import checkpoint_root, ship_package
@@ -70,11 +73,11 @@ def keyword_category_classifier(spark: SparkSession, root: str) -> DataFrame:
     character unigrams and bigrams; output per unmapped keyword with its row count.
     """
     ship_package(spark)
-    reduced = reduce_keyword_mapping(read_table(spark, root, "keyword_mapping")).filter(
-        F.col("Depth_1").isNotNull()).select(F.col("KeyWord").alias("text"), F.col("Depth_1").alias("category"))
+    mapping = read_table(spark, root, "keyword_mapping")
+    reduced = reduce_keyword_mapping(mapping).filter(F.col("Depth_1").isNotNull()).select(F.col("KeyWord").alias("text"), F.col("Depth_1").alias("category"))
     per_kw = (read_table(spark, root, "ad_daily").filter(F.col("Keyword").isNotNull())
               .groupBy("Keyword").agg(F.count(F.lit(1)).alias("rows")))
-    unmapped = per_kw.join(reduced.select(F.col("text").alias("_k")), F.col("Keyword") == F.col("_k"), "left_anti")
+    unmapped = per_kw.join(mapping.select(F.col("KeyWord").alias("_k")), F.col("Keyword") == F.col("_k"), "left_anti")
     scored = fit_and_predict(reduced, unmapped.withColumn("text", F.col("Keyword")), "text", "category")
     return scored.select("Keyword", F.col("predicted").alias("predicted_d1"), "confidence", "rows")
 
@@ -101,29 +104,28 @@ def brand_from_product_name(spark: SparkSession, root: str) -> DataFrame:
                          "confidence", "rows")
 
 
-def clicks_forecast_per_campaign(spark: SparkSession, root: str, horizon: int = 7, weeks: int = 4) -> DataFrame:
+def clicks_forecast_per_campaign(spark: SparkSession, root: str, horizon: int = 7) -> DataFrame:
     """Daily clicks for the ``horizon`` days after each campaign's last day.
 
-    The forecast for a day is the campaign's mean clicks on the same weekday over
-    the last ``weeks`` weeks of its history, days without rows counting as 0: a
-    seasonal average that follows weekly patterns and needs no per-campaign model.
+    The forecast for a day is the campaign's mean clicks on the same weekday from its
+    first to its last day, days without rows counting as 0. A weekday that a short
+    history lacks gets the mean of all days.
     """
     daily = (read_table(spark, root, "ad_daily").filter(F.col("Campaign").isNotNull())
              .groupBy("Campaign", "Date").agg(total("Clicks").alias("clicks")))
-    last = daily.groupBy("Campaign").agg(F.max("Date").alias("last_day"), F.count(F.lit(1)).alias("history_days"))
-    span = weeks * 7
-    recent = daily.join(last, "Campaign").filter(F.col("Date") > F.date_sub("last_day", span))
-    by_dow = recent.groupBy("Campaign", F.dayofweek("Date").alias("dow")).agg(
-        (F.sum("clicks") / F.lit(float(weeks))).alias("clicks_forecast"))
-    future = last.select("Campaign", "history_days", F.explode(
-        F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon))).alias("Date"))
-    future = future.withColumn("dow", F.dayofweek("Date"))
-    out = future.join(by_dow, ["Campaign", "dow"], "left")
-    return out.select("Campaign", "Date", F.coalesce("clicks_forecast", F.lit(0.0)).alias("clicks_forecast"),
-                      "history_days")
-
-
-def keyword_label_propagation(spark: SparkSession, root: str, max_rounds: int = 6) -> DataFrame:
+    life = daily.groupBy("Campaign").agg(F.min("Date").alias("first_day"), F.max("Date").alias("last_day"),
+                                         F.count(F.lit(1)).alias("history_days"), F.sum("clicks").alias("all_clicks"))
+    by_dow = daily.groupBy("Campaign", F.dayofweek("Date").alias("dow")).agg(F.sum("clicks").alias("clicks"))
+    future = life.withColumn("Date", F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon))))
+    future = future.withColumn("dow", F.dayofweek("Date")).join(by_dow, ["Campaign", "dow"], "left")
+    days = F.datediff("last_day", "first_day") + 1
+    offset = F.pmod(F.col("dow") - F.dayofweek("first_day"), F.lit(7))
+    seen = F.floor((days - 1 - offset) / 7) + 1  # how often the weekday came in the campaign's life
+    forecast = F.when(seen > 0, F.coalesce("clicks", F.lit(0)) / seen).otherwise(F.col("all_clicks") / days)
+    return future.select("Campaign", "Date", forecast.cast("double").alias("clicks_forecast"), "history_days")
+
+
+def keyword_label_propagation(spark: SparkSession, root: str) -> DataFrame:
     """Top-level categories spread from mapped to unmapped keywords through shared campaigns and products.
 
     Each round, every campaign and product tallies the labels of the labelled
@@ -141,7 +143,7 @@ def keyword_label_propagation(spark: SparkSession, root: str, max_rounds: int =
     seed = reduce_keyword_mapping(read_table(spark, root, "keyword_mapping")).filter(F.col("Depth_1").isNotNull())
     labels = vocab.join(seed.select(F.col("KeyWord").alias("Keyword"), F.col("Depth_1").alias("label")), "Keyword") \
         .withColumn("round", F.lit(0)).withColumn("score", F.lit(None).cast("bigint")).checkpoint()
-    for r in range(1, max_rounds + 1):
+    for r in itertools.count(1):
         votes = edges.join(labels.select("Keyword", "label"), "Keyword").groupBy("entity", "label").agg(
             F.count(F.lit(1)).alias("n"))
         open_kw = edges.join(labels.select("Keyword"), "Keyword", "left_anti")
@@ -156,27 +158,18 @@ def keyword_label_propagation(spark: SparkSession, root: str, max_rounds: int =
     return labels.select("Keyword", F.col("label").alias("K_Type_D1"), source.alias("source"), "round", "score")
 
 
-def connected_groups(spark: SparkSession, membership: DataFrame, max_rounds: int = 50) -> DataFrame:
+def connected_groups(spark: SparkSession, membership: DataFrame) -> DataFrame:
     """Connected components of nodes linked by shared keys.
 
-    ``membership`` has ``node`` and ``key``; nodes sharing a key are linked. Each
-    round a key takes the smallest label of its nodes and a node the smallest
-    label of its keys, until nothing changes. Output: ``node``, ``group_id`` (the
-    smallest node id in its component).
+    ``membership`` has ``node`` and ``key``; nodes sharing a key are linked. Output:
+    ``node``, ``group_id`` (the smallest node id in its component).
     """
-    checkpoint_root(spark)
-    membership = membership.distinct().checkpoint()
-    labels = membership.select("node").distinct().withColumn("group_id", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        key_min = membership.join(labels, "node").groupBy("key").agg(F.min("group_id").alias("k_min"))
-        node_min = membership.join(key_min, "key").groupBy("node").agg(F.min("k_min").alias("new_id"))
-        joined = labels.join(node_min, "node", "left").select(
-            "node", F.least("group_id", F.coalesce("new_id", "group_id")).alias("new_id"), "group_id").checkpoint()
-        changed = joined.filter(F.col("new_id") != F.col("group_id")).limit(1).count()
-        labels = joined.select("node", F.col("new_id").alias("group_id"))
-        if changed == 0:
-            break
-    return labels
+    # Nodes sort before keys, so the smallest member of a component is a node.
+    edges = membership.select(F.concat(F.lit("0"), "node").alias("src"), F.concat(F.lit("1"), "key").alias("dst"))
+    lone = membership.select("node", F.col("node").alias("component"))
+    found = connected_components(edges).filter(F.col("node").startswith("0")).select(
+        F.expr("substr(node, 2)").alias("node"), F.expr("substr(component, 2)").alias("component"))
+    return found.unionByName(lone).groupBy("node").agg(F.min("component").alias("group_id"))
 
 
 def product_cross_site_groups(spark: SparkSession, root: str) -> DataFrame:

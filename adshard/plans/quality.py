@@ -230,7 +230,7 @@ def product_sheet_problems(rows: DataFrame) -> DataFrame:
         .orderBy("sheet_row_id")
     pid = clean_product_no("product_no")
     problem = (F.when(F.col("product_no").isNull() | (F.trim("product_no") == ""), "missing_id")
-               .when(~pid.rlike("^[0-9]+$"), "bad_id")
+               .when(~pid.rlike(r"^[0-9]+\z"), "bad_id")
                .when(F.col("brand").isNull() | (F.trim("brand") == ""), "missing_brand")
                .when(F.row_number().over(w) > 1, "repeat"))
     return rows.select("*", pid.alias("product_id"), problem.alias("problem"))

@@ -147,14 +147,15 @@ def spend_anomalies_per_campaign(spark: SparkSession, root: str, z_limit: float
     """
     days = _campaign_days(spark, root)
     w = Window.partitionBy("Campaign").orderBy("dn").rangeBetween(-baseline_days, -1)
-    n = float(baseline_days)
+    whole = F.col("cost").cast("decimal(18,0)")
     stats = days.select(
         "Campaign", "Date", "cost",
         F.count(F.lit(1)).over(w).alias("active"),
-        F.coalesce(F.sum(F.col("cost").cast("double")).over(w), F.lit(0.0)).alias("s1"),
-        F.coalesce(F.sum(F.col("cost").cast("double") * F.col("cost")).over(w), F.lit(0.0)).alias("s2"))
-    stats = stats.withColumn("mean", F.col("s1") / n).withColumn(
-        "std", F.sqrt(F.greatest(F.col("s2") / n - F.col("mean") * F.col("mean"), F.lit(0.0))))
+        F.coalesce(F.sum(whole).over(w), F.lit(0)).alias("s1"), F.coalesce(F.sum(whole * whole).over(w), F.lit(0)).alias("s2"))
+    # Whole numbers up to the root: equal costs have a deviation of exactly 0.
+    spread = F.col("s2") * baseline_days - F.col("s1") * F.col("s1")
+    stats = stats.withColumn("mean", F.col("s1").cast("double") / baseline_days).withColumn(
+        "std", F.sqrt(spread.cast("double")) / baseline_days)
     stats = stats.withColumn("z", (F.col("cost") - F.col("mean")) / F.col("std"))
     return stats.filter((F.col("active") >= min_active) & (F.col("std") > 0) & (F.abs("z") > z_limit)) \
         .select("Campaign", "Date", "cost", "mean", "std", "z")
@@ -320,10 +321,10 @@ SPEND_ANOMALIES_PER_CAMPAIGN_SQL = """
 WITH d AS (SELECT Campaign, Date, coalesce(sum(Cost), 0) AS cost FROM ad_daily
            WHERE Campaign IS NOT NULL GROUP BY Campaign, Date),
 b AS (SELECT a.Campaign, a.Date, a.cost, count(p.Date) AS active,
-             coalesce(sum(p.cost), 0)::DOUBLE AS s1, coalesce(sum(p.cost::DOUBLE * p.cost), 0) AS s2
+             coalesce(sum(p.cost), 0)::HUGEINT AS s1, coalesce(sum(p.cost::HUGEINT * p.cost), 0)::HUGEINT AS s2
       FROM d a LEFT JOIN d p ON p.Campaign = a.Campaign AND p.Date BETWEEN a.Date - 28 AND a.Date - 1
       GROUP BY a.Campaign, a.Date, a.cost),
-s AS (SELECT *, s1 / 28 AS mean, sqrt(greatest(s2 / 28 - (s1 / 28) * (s1 / 28), 0)) AS std FROM b)
+s AS (SELECT *, s1 / 28 AS mean, sqrt((28 * s2 - s1 * s1)::DOUBLE) / 28 AS std FROM b)
 SELECT Campaign, Date, cost, mean, std, (cost - mean) / std AS z
 FROM s WHERE active >= 7 AND std > 0 AND abs((cost - mean) / std) > 3
 """

@@ -53,7 +53,7 @@ def split_daily_csv(spark: SparkSession, df: DataFrame, keys: list[Column], name
     tagged = df.withColumns({**{p: k for p, k in zip(part_cols, keys)}, "_file": file_name})
     manifest = tagged.groupBy(*part_cols, "_file").agg(F.count(F.lit(1)).alias("rows"))
     body = tagged.drop(*part_cols, *drop).repartition("_file")
-    _with_bom_header(body).write.options(**CSV_WRITE_OPTIONS).partitionBy("_file").csv(staged)
+    _with_bom_header(body).write.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=0).partitionBy("_file").csv(staged)
     _move_parts(spark, staged, out_dir)
     return manifest.select(*[F.col(p).alias(n) for p, n in zip(part_cols, names)],
                            F.col("_file").alias("file_name"), "rows")
@@ -74,7 +74,8 @@ def _move_parts(spark: SparkSession, staged: str, out_dir: str) -> None:
         if not folder.startswith("_file="):
             continue
         name = unescape(folder[len("_file="):])
-        fs.rename(p, jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{name}"))
+        if not fs.rename(p, jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{name}")):
+            raise OSError(f"cannot move {p} to {out_dir}/{name}")
 
 
 def export_csv(df: DataFrame, out_root: str, prefix: str, name: str, now: _dt.datetime | None = None) -> str:
