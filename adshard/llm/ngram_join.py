@@ -24,6 +24,8 @@ def choose_bands(threshold: float, recall: float, max_hashes: int = 160) -> tupl
     best = None
     for rows in range(1, max_hashes + 1):
         hit = threshold ** rows
+        if hit < 1e-9:
+            break
         bands = 1 if hit >= 1 else math.ceil(math.log(1 - recall) / math.log(1 - hit))
         if bands * rows <= max_hashes:
             best = (bands, rows)

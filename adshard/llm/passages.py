@@ -252,12 +252,15 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, likeness: float = 0.
                     "source_start long, source_end long, same_words long").distinct()
 
 
+_CUTS = "_repeated_word_ranges"
+
+
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the word ranges in ``cuts``, each from its first word to the next kept one."""
+    """Texts without the word ranges in the column ``_CUTS``, each from its first word to the next kept one."""
     for batch in W.slices(batches):
         w = W.words(batch.column("text"))
         kept = []
-        for i, (text, cuts) in enumerate(zip(batch.column("text").to_pylist(), batch.column("cuts").to_pylist())):
+        for i, (text, cuts) in enumerate(zip(batch.column("text").to_pylist(), batch.column(_CUTS).to_pylist())):
             if not text or not cuts:
                 kept.append(text)
                 continue
@@ -270,15 +273,15 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 out.append(raw[at:max(at, int(start[cut[0]]))])
                 at = max(at, int(start[cut[1]]) if cut[1] < len(start) else len(raw))
             kept.append(b"".join([*out, raw[at:]]).decode("utf-8"))
-        columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if n != "cuts"}
+        columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if n != _CUTS}
         columns["text"] = pa.array(kept, batch.schema.field("text").type)
         yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents with each repeated passage left only where it stands first; ``n_chars`` follows the text."""
-    found = repeated_passages(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
-    joined = docs.join(found, "doc_id", "left").select(*docs.columns, "cuts")
+    found = repeated_passages(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias(_CUTS))
+    joined = docs.join(found, "doc_id", "left").select(*docs.columns, _CUTS)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return joined.mapInArrow(_without, schema).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 

@@ -205,11 +205,13 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
 
 def redact_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents with each piece of personal data replaced by its kind in brackets; ``n_chars`` follows the text."""
-    found = find_personal_data(docs)
+    found = find_personal_data(docs.select(F.struct(*docs.columns).alias("row"), "text"))
     names = ", ".join(f"'[{k.upper()}]'" for k in KINDS)
     by_place = "array_sort(transform(found, s -> named_struct('start', s.start, 'end', s.end, 'kind', s.kind)))"
     step = ("if(m.end <= s.at, s, named_struct('at', m.end, 'out', concat(s.out, if(m.start < s.at, '', "
             f"concat(substr(text, s.at + 1, m.start - s.at), array({names})[m.kind])))))")
     clean = f"aggregate({by_place}, named_struct('at', 0, 'out', ''), (s, m) -> {step}, s -> concat(s.out, substr(text, s.at + 1)))"
-    return found.withColumn("text", F.expr(f"if(size(found) = 0, text, {clean})")) \
-        .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    masked = found.withColumn("text", F.expr(f"if(size(found) = 0, text, {clean})")).select("row", "text")
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    own = {"text": F.col("text"), "n_chars": length}
+    return masked.select(*[own.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

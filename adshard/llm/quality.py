@@ -88,7 +88,7 @@ class FactorizationMachine:
 
     def fit(self, index, value, first, label, epochs: int = 12, batch: int = 128, rate: float = 0.01, decay: float = 2e-4):
         """Minimise the logistic loss by Adam on shuffled batches; small samples get more epochs."""
-        epochs = max(epochs, 600 * batch // max(1, len(label)))
+        epochs = max(epochs, 600 // -(-len(label) // batch))
         rng = np.random.default_rng(11)
         parameters = [self.bias, self.weight, self.factor]
         moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]

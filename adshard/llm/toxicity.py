@@ -188,7 +188,7 @@ def train(sample: DataFrame, epochs: int = 12, batch: int = 128, folds: int = 4,
     rng = np.random.default_rng(13)
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in network.p.items()}
     step = 0
-    for _ in range(max(epochs, 250 * batch // len(label))):
+    for _ in range(max(epochs, 250 // -(-len(label) // batch))):
         flat = x.reshape(-1, _INPUTS)
         number = np.arange(len(flat)).reshape(-1, _WINDOW)
         worst = network.logits(flat, number).reshape(-1, windows_kept).argmax(axis=1)
