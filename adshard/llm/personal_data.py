@@ -128,7 +128,7 @@ def train(docs: DataFrame, max_documents: int = 4000, precision: float = 0.99) -
     which on at least ``precision`` of them are right. A kind without strict finds accepts no candidate.
     """
     sample = docs.select(F.col("text").cast("string").alias("text")).filter("text RLIKE '[0-9@]'") \
-        .orderBy(F.xxhash64("text"), "text").limit(max_documents).checkpoint()
+        .orderBy(F.xxhash64("text"), "text").limit(max_documents).repartition(32).checkpoint()  # a limit leaves one partition
     decide = {}
     for kind in KINDS:
         found = sample.select("text", F.expr(_strict("text", kind)).alias("strict"))
