@@ -8,6 +8,8 @@ that nothing supports. Everything that runs on texts is Spark SQL.
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,6 +123,19 @@ def _clear_of(spans: str) -> str:
     return f"NOT exists({spans}, s -> s.start < m.end AND m.start < s.end)"
 
 
+def _examples(found: DataFrame, kind: str) -> DataFrame:
+    """Labelled candidates of a kind: strict finds in other spellings, their near misses, and loose finds apart from them."""
+    ways = [f"named_struct('value', regexp_replace(m.value, {_quoted(a)}, '{b}'), 'before', m.before, 'after', m.after, 'label', {label})"
+            for label, spellings in ((1, _SPELLINGS[kind]), (0, _NEAR_MISSES[kind])) for a, b in spellings]
+    rewritten = f"flatten(transform(sure_{kind}, m -> array({', '.join(ways)})))"
+    apart = (f"transform(filter(loose_{kind}, m -> {_clear_of(f'sure_{kind}')}), "
+             "m -> named_struct('value', m.value, 'before', m.before, 'after', m.after, 'label', 0))")
+    features = _features("value", "before", "after", kind)
+    return found.select(F.expr(f"inline(concat({rewritten}, {apart}))")) \
+        .select(F.lit(kind).alias("kind"), F.xxhash64("value", "before").alias("key"), "label",
+                *[F.expr(features[n]).alias(n) for n in FEATURES])
+
+
 def train(docs: DataFrame, max_documents: int = 4000, precision: float = 0.99) -> dict[str, str]:
     """For each kind SQL that decides on a candidate ``m``, learned from at most ``max_documents`` documents.
 
@@ -128,20 +143,14 @@ def train(docs: DataFrame, max_documents: int = 4000, precision: float = 0.99) -
     which on at least ``precision`` of them are right. A kind without strict finds accepts no candidate.
     """
     sample = docs.select(F.col("text").cast("string").alias("text")).filter("text RLIKE '[0-9@]'") \
-        .orderBy(F.xxhash64("text"), "text").limit(max_documents).repartition(32).checkpoint()  # a limit leaves one partition
+        .orderBy(F.xxhash64("text"), "text").limit(max_documents).repartition(32)  # a limit leaves one partition
+    # Each pattern runs once over the sample; all examples come from the spans it leaves.
+    found = sample.select(*[F.expr(_strict("text", kind)).alias(f"sure_{kind}") for kind in KINDS],
+                          *[F.expr(_spans("text", kind, False)).alias(f"loose_{kind}") for kind in KINDS]).checkpoint()
+    examples = functools.reduce(DataFrame.unionByName, [_examples(found, kind) for kind in KINDS]).toPandas()
     decide = {}
     for kind in KINDS:
-        found = sample.select("text", F.expr(_strict("text", kind)).alias("strict"))
-        sure = found.select(F.explode("strict").alias("m")).select("m.*")
-        rewritten = [sure.withColumn("value", F.regexp_replace("value", a, b)).withColumn("label", F.lit(label))
-                     for label, ways in ((1, _SPELLINGS[kind]), (0, _NEAR_MISSES[kind])) for a, b in ways]
-        examples = found.select("strict", F.explode(F.expr(_spans("text", kind, False))).alias("m")) \
-            .filter(_clear_of("strict")).select("m.*").withColumn("label", F.lit(0))
-        for rows in rewritten:
-            examples = examples.unionByName(rows)
-        features = _features("value", "before", "after", kind)
-        rows = examples.select(F.xxhash64("value", "before").alias("key"), "label", *[F.expr(features[n]).alias(n) for n in FEATURES]) \
-            .toPandas().sort_values(["key", "label", *FEATURES])
+        rows = examples[examples["kind"] == kind].sort_values(["key", "label", *FEATURES])
         label, x = rows["label"].to_numpy(float), rows[FEATURES].to_numpy(float)
         half = rows["key"].to_numpy() % 2 == 0
         if not label[half].any() or not label[~half].any():
