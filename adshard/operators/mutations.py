@@ -90,13 +90,14 @@ def lookup_update(name: str, mapping: DataFrame, on: Sequence[str], assign: Mapp
 
 
 def join_update(name: str, source: DataFrame, on: Mapping[str, str], assign: Mapping[str, str],
-                where: Column, fail_on_duplicates: bool = True) -> Mutation:
+                where: Column, fail_on_duplicates: bool = True, changing: str | None = None) -> Mutation:
     """``UPDATE t SET col = s.src, ... FROM s WHERE where AND t.key = s.key``.
 
     Only rows with a matching source row are selected; they take every assigned
     value, NULL included. Unmatched rows keep their values. ``on`` maps table
     columns to source columns. A table row matching several source rows fails the
-    job when ``fail_on_duplicates`` is set.
+    job when ``fail_on_duplicates`` is set. With ``changing``, only rows whose column of
+    that name gets another value are selected.
     """
     src_keys = list(on.values())
     sources = sorted(set(assign.values()))
@@ -113,6 +114,8 @@ def join_update(name: str, source: DataFrame, on: Mapping[str, str], assign: Map
         out = df.join(m, cond, "left")
         n = F.coalesce(F.col(f"{tag}_n"), F.lit(0))
         hit = F.coalesce(where, F.lit(False)) & (n > 0) & ~F.col(DELETED)
+        if changing is not None:
+            hit = hit & ~F.col(changing).eqNullSafe(F.col(f"{tag}_v_{assign[changing]}"))
         if fail_on_duplicates:
             hit = F.when(hit & (n > 1), F.raise_error(F.lit(f"{name}: a row matches several source rows"))
                          .cast("boolean")).otherwise(hit)

@@ -51,10 +51,9 @@ def parse_report_files(spark: SparkSession, root: str, quarantine: str | None =
 def split_tsv_reports_daily(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Raw TSV reports split into one CSV per account and day (header with the original names); the manifest."""
     files = read_table(spark, root, "report_files")
-    accepted, rejected = parse_report_contents(files)
+    cells, rejected = parse_report_text(files, REPORT_TSV_HEADER, REPORT_TSV_FIELDS, ["file_id", "account_id"])
     out = out_dir or work_dir(spark, "split_tsv_reports_daily")
     rejected.write.mode("append").parquet(f"{out}/_rejected")
-    cells = accepted.join(files.select("file_id", "account_id"), "file_id")
     day = parse_report_day("report_day")
     body = cells.select("account_id", day.alias("_day"),
                         *[F.col(f).alias(h) for f, h in zip(REPORT_TSV_FIELDS, REPORT_TSV_HEADER)])
@@ -121,7 +120,7 @@ def load_report_lines(spark: SparkSession, lines: DataFrame, table_path: str, qu
     if fs.exists(jp):
         done = spark.read.parquet(table_path).select("file_id", "line_no")
         accepted = accepted.join(done, ["file_id", "line_no"], "left_anti")
-    accepted.write.mode("append").partitionBy("Date").parquet(table_path)
+    accepted.hint("rebalance", F.col("Date")).write.mode("append").partitionBy("Date").parquet(table_path)
     rejected.write.mode("append").parquet(quarantine_path)
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import logging
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,9 @@ from adshard.operators.mutations import (
     Mutation, apply, join_update, keys_delete, lookup_update, where_delete, where_update,
 )
 from adshard.operators.relational import in_date_range, max_per_key
-from adshard.operators.rewrite import RewriteResult, count_hits, read_partitioned, rewrite_days, store_partitioned
+from adshard.operators.rewrite import (
+    RewriteResult, count_hits, finish_open_swaps, read_partitioned, rewrite_days, store_partitioned,
+)
 from adshard.schema import (
     AD_DAILY_SCHEMA, BRAND_MAPPING_COLUMNS, BRAND_MAPPING_SCHEMA, COUPANG, DELETE_SHEET, ELEVENST,
     MANUAL_KEYWORD, WEMAKEPRICE,
@@ -83,14 +86,14 @@ def wmp_ad_type_job(site: str = WEMAKEPRICE, value: str = MANUAL_KEYWORD,
 
 
 def brand_names_job(brand_mapping: DataFrame, start: Any = BRAND_RANGE[0], end: Any = BRAND_RANGE[1],
-                    fail_on_duplicates: bool = True) -> Mutation:
+                    fail_on_duplicates: bool = True, skip_days: Sequence[_dt.date] = ()) -> Mutation:
     """Fill Brand_Name and Product_Name of NULL-brand rows in range from the brand mapping.
 
     Both columns take the single mapping row of ``(Product_Id, Site)``, or NULL
     without one (erasing an old product name). A selected row whose key has several
-    mapping rows fails the job when ``fail_on_duplicates`` is set.
+    mapping rows fails the job when ``fail_on_duplicates`` is set. ``skip_days`` stay as they are.
     """
-    where = in_date_range(start, end) & F.col("Brand_Name").isNull()
+    where = in_date_range(start, end) & F.col("Brand_Name").isNull() & ~F.col("Date").isin(list(skip_days))
     return lookup_update("backfill_brand_names", brand_mapping, ["Product_Id", "Site"],
                          {"Brand_Name": "Brand_Name", "Product_Name": "Product_Name"}, where,
                          fail_on_duplicates)
@@ -141,6 +144,27 @@ def run_job(spark: SparkSession, table_path: str, mutations: list[Mutation],
     return result
 
 
+def fill_brand_names(spark: SparkSession, table_path: str, brand_mapping: DataFrame, start: Any = BRAND_RANGE[0],
+                     end: Any = BRAND_RANGE[1]) -> RewriteResult:
+    """Run the brand backfill on the stored table; each day succeeds or fails by itself.
+
+    A day fails if a selected row's key has several mapping rows, identical ones
+    included. It stays as it is and is reported with a count of None.
+    """
+    finish_open_swaps(spark, table_path)
+    repeated = brand_mapping.groupBy("Product_Id", "Site").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    selected = read_partitioned(spark, table_path, AD_DAILY_SCHEMA).filter(
+        in_date_range(start, end) & F.col("Brand_Name").isNull())
+    failed = sorted(r.Date for r in selected.join(repeated, ["Product_Id", "Site"], "left_semi")
+                    .select("Date").distinct().collect())
+    job = brand_names_job(brand_mapping, start, end, skip_days=failed)
+    result = run_job(spark, table_path, [job], start, end)
+    for day in failed:
+        log.warning("%s %s failed: %s", job.name, day, DUPLICATE_KEY_MESSAGE)
+    result.affected.extend((job.name, day, None) for day in failed)
+    return result
+
+
 def stage_daily_table(spark: SparkSession, root: str, name: str) -> str:
     """Load ``ad_daily`` into a new day-partitioned work table and return its path."""
     path = work_dir(spark, name)
@@ -156,17 +180,9 @@ def _job_on_copy(spark: SparkSession, root: str, name: str, mutations: list[Muta
 
 
 def backfill_brand_names(spark: SparkSession, root: str) -> DataFrame:
-    """Brand backfill over 2022-03-10..2022-03-31; the whole daily table afterwards.
-
-    When a selected row meets a duplicated mapping key the job stops before
-    writing, and the unchanged table is returned.
-    """
+    """Brand backfill over 2022-03-10..2022-03-31, day by day; the whole daily table afterwards."""
     path = stage_daily_table(spark, root, "backfill_brand_names")
-    job = brand_names_job(read_table(spark, root, "brand_mapping"))
-    try:
-        run_job(spark, path, [job], *BRAND_RANGE)
-    except DuplicateMappingKey as exc:
-        log.warning("brand backfill not applied: %s", exc)
+    fill_brand_names(spark, path, read_table(spark, root, "brand_mapping"))
     return read_partitioned(spark, path, AD_DAILY_SCHEMA)
 
 
@@ -402,65 +418,12 @@ WITH m AS (SELECT Product_Id, Site, count(*) AS n, any_value(Brand_Name) AS b, a
 j AS (SELECT a.*, m.n, m.b, m.p,
              (a.Date >= DATE '2022-03-10' AND a.Date < DATE '2022-04-01' AND a.Brand_Name IS NULL) AS sel
       FROM ad_daily a LEFT JOIN m ON a.Product_Id = m.Product_Id AND a.Site = m.Site),
-f AS (SELECT count(*) FILTER (WHERE sel AND n > 1) = 0 AS ok FROM j)
+f AS (SELECT *, sel AND count(*) FILTER (WHERE sel AND n > 1) OVER (PARTITION BY Date) = 0 AS fill FROM j)
 SELECT {_AD_HEAD},
-       CASE WHEN sel AND (SELECT ok FROM f) THEN CASE WHEN n = 1 THEN b END ELSE Brand_Name END AS Brand_Name,
-       CASE WHEN sel AND (SELECT ok FROM f) THEN CASE WHEN n = 1 THEN p END ELSE Product_Name END AS Product_Name,
+       CASE WHEN fill THEN CASE WHEN n = 1 THEN b END ELSE Brand_Name END AS Brand_Name,
+       CASE WHEN fill THEN CASE WHEN n = 1 THEN p END ELSE Product_Name END AS Product_Name,
        Keyword, Ad_Type, K_Type_D1, K_Type_D2, K_Type_D3, {_AD_TAIL}
-FROM j
-"""
-
-DELETE_SITE_DAYS_SQL = """
-SELECT * FROM ad_daily
-WHERE (Date >= DATE '2022-02-05' AND Date < DATE '2022-04-01' AND Site = '쿠팡') IS NOT TRUE
-"""
-
-DELETE_LISTED_CAMPAIGNS_SQL = """
-SELECT * FROM ad_daily a
-WHERE (a.Site = '쿠팡' AND a.Campaign IN (
-  SELECT Campaign FROM delete_requests WHERE sheet_name = '삭제 대상' AND Campaign IS NOT NULL)) IS NOT TRUE
-"""
-
-APPEND_PRODUCT_MAPPINGS_SQL = """
-SELECT Product_Id, Brand_Name, Site, Product_Name FROM brand_mapping
-UNION ALL
-SELECT CASE WHEN product_no = '' THEN NULL ELSE regexp_replace(product_no, '^([0-9]+)\\.0$', '\\1') END,
-       brand, coalesce(site, '11번가'), product_name
-FROM product_sheet_rows
-"""
-
-BRAND_MAPPING_UPSERT_SQL = """
-WITH s AS (SELECT nullif(regexp_replace(trim(product_no), '^([0-9]+)\\.0$', '\\1'), '') AS Product_Id,
-                  coalesce(site, '11번가') AS Site, brand AS Brand_Name, product_name AS Product_Name, sheet_row_id
-           FROM product_sheet_rows),
-latest AS (SELECT * FROM s WHERE Product_Id IS NOT NULL
-           QUALIFY row_number() OVER (PARTITION BY Product_Id, Site ORDER BY sheet_row_id DESC) = 1),
-old AS (SELECT * FROM brand_mapping m WHERE Product_Id IS NOT NULL
-        AND NOT EXISTS (SELECT 1 FROM latest l WHERE l.Product_Id = m.Product_Id AND l.Site = m.Site)
-        QUALIFY row_number() OVER (PARTITION BY Product_Id, Site
-                                   ORDER BY Brand_Name DESC NULLS LAST, Product_Name DESC NULLS LAST) = 1)
-SELECT Product_Id, Brand_Name, Site, Product_Name FROM latest
-UNION ALL
-SELECT Product_Id, Brand_Name, Site, Product_Name FROM old
-"""
-
-SPEND_BY_SITE_CATEGORY_AFTER_BACKFILL_SQL = """
-WITH k AS (SELECT KeyWord, max(Depth_1) AS d1 FROM keyword_mapping WHERE KeyWord IS NOT NULL GROUP BY KeyWord),
-a AS (SELECT ad.Site, CASE WHEN ad.K_Type_D1 IS NULL AND k.KeyWord IS NOT NULL THEN k.d1 ELSE ad.K_Type_D1 END
-               AS K_Type_D1, ad.Cost, ad.Clicks
-      FROM ad_daily ad LEFT JOIN k ON ad.Keyword = k.KeyWord
-      WHERE ad.Date >= DATE '2021-03-10' AND ad.Date < DATE '2022-04-01')
-SELECT Site, K_Type_D1, coalesce(sum(Cost), 0) AS cost, coalesce(sum(Clicks), 0) AS clicks, count(*) AS rows
-FROM a GROUP BY Site, K_Type_D1
-"""
-
-SPEND_BY_BRAND_AFTER_BACKFILL_SQL = """
-WITH d AS (SELECT DISTINCT Product_Id, Brand_Name, Site, Product_Name FROM brand_mapping),
-m AS (SELECT Product_Id, Site, any_value(Brand_Name) AS b FROM d GROUP BY Product_Id, Site HAVING count(*) = 1),
-a AS (SELECT ad.Site, CASE WHEN ad.Brand_Name IS NULL THEN m.b ELSE ad.Brand_Name END AS Brand_Name, ad.Cost
-      FROM ad_daily ad LEFT JOIN m ON ad.Product_Id = m.Product_Id AND ad.Site = m.Site
-      WHERE ad.Date >= DATE '2022-03-10' AND ad.Date < DATE '2022-04-01')
-SELECT Site, Brand_Name, coalesce(sum(Cost), 0) AS cost, count(*) AS rows FROM a GROUP BY Site, Brand_Name
+FROM f
 """
 
 MUTATION_AFFECTED_COUNTS_SQL = """

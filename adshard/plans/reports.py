@@ -379,3 +379,28 @@ FROM ad_daily GROUP BY Site, Date
 DAY_SHARD_LABELS_SQL = """
 SELECT DISTINCT Date, 'ad_total_' || strftime(Date, '%Y%m%d') AS label FROM ad_daily
 """
+
+
+def competing_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Products for which several campaigns bid on one keyword on the same day and marketplace, with the spend."""
+    key = ["Site", "Keyword", "Product_Id"]
+    rows = read_table(spark, root, "ad_daily").dropna(subset=[*key, "Campaign"])
+    per_campaign = rows.groupBy(*key, "Date", "Campaign").agg(total("Clicks").alias("clicks"), total("Cost").alias("cost"))
+    clashes = per_campaign.groupBy(*key, "Date").agg(
+        F.collect_list("Campaign").alias("campaigns"), F.sum("clicks").alias("clicks"), F.sum("cost").alias("cost")) \
+        .filter(F.size("campaigns") > 1)
+    return clashes.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("clash_days"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("campaigns")))).alias("campaigns"),
+        F.sum("clicks").alias("clicks"), F.sum("cost").alias("cost"))
+
+
+COMPETING_CAMPAIGNS_SQL = """
+WITH r AS (SELECT * FROM ad_daily WHERE Site IS NOT NULL AND Keyword IS NOT NULL AND Product_Id IS NOT NULL
+                                    AND Campaign IS NOT NULL),
+d AS (SELECT Site, Keyword, Product_Id, Date FROM r GROUP BY ALL HAVING count(DISTINCT Campaign) > 1)
+SELECT Site, Keyword, Product_Id, count(DISTINCT Date) AS clash_days, list_sort(list(DISTINCT Campaign)) AS campaigns,
+       coalesce(sum(Clicks), 0) AS clicks, coalesce(sum(Cost), 0) AS cost
+FROM r JOIN d USING (Site, Keyword, Product_Id, Date)
+GROUP BY Site, Keyword, Product_Id
+"""

@@ -53,17 +53,13 @@ def parse_report_text(files: DataFrame, header: list[str], names: list[str],
     n = len(header)
     ids = [F.col(c) for c in id_cols]
     text = F.regexp_replace(F.col("content"), "^\ufeff", "")
-    lines = files.select(*ids, F.posexplode(F.split(text, "\r?\n", -1)).alias("pos", "line"))
+    head = F.split(F.regexp_replace(F.split(text, "\r?\n", 2)[0], "\r$", ""), "\t", -1)
+    lines = files.select(*ids, _header_matches(head, header).alias("header_ok"),
+                         F.posexplode(F.split(text, "\r?\n", -1)).alias("pos", "line"))
     lines = lines.withColumn("line", F.regexp_replace("line", "\r$", ""))
     cells = F.split(F.col("line"), "\t", -1)
     lines = lines.withColumn("cells", cells).withColumn("line_no", (F.col("pos") + 1).cast("bigint"))
-
-    header_ok = (
-        lines.filter(F.col("pos") == 0)
-        .select(*id_cols, _header_matches(F.col("cells"), header).alias("header_ok"))
-    )
     body = lines.filter((F.col("pos") > 0) & (F.col("line") != ""))
-    body = body.join(header_ok, list(id_cols), "left")
 
     ncell = F.size("cells")
     shape_ok = (ncell == n) | ((ncell == n + 1) & (F.element_at("cells", -1) == ""))

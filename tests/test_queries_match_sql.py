@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from adshard.plans import maintenance, quality, reports
+from adshard.plans import maintenance, quality, reports, restatement
 from oracle import assert_same
 
 PAIRS = [
@@ -29,7 +29,8 @@ PAIRS = [
     (maintenance, "delete_listed_campaigns"), (maintenance, "mutation_affected_counts"),
     (maintenance, "spend_by_site_category_after_backfill"), (maintenance, "spend_by_brand_after_backfill"),
     (maintenance, "append_product_mappings"), (maintenance, "brand_mapping_upsert"),
-    (maintenance, "maintenance_run_all"),
+    (maintenance, "maintenance_run_all"), (reports, "competing_campaigns"),
+    (restatement, "restate_brand_names"), (restatement, "build_dashboard_table"),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
