@@ -14,9 +14,6 @@ from adshard.session import checkpoint_root
 from adshard.sources.tables import read_table
 
 _WIDTH = 16  # cells in each of the three rows of a fingerprint
-_LARGER = (64, 1024)  # widths tried in turn where peeling fails
-_GROUP = 32  # digests that a larger sketch holds at once
-_SHORT_TEXT = 1000
 
 # A digest is a 30-bit hash of a paragraph, followed by 14 bits that check it, under a leading 1.
 _MARK = 1 << 44
@@ -24,29 +21,35 @@ _CHECK = "(xxhash64({0}) & 16383L)"
 
 
 def paragraphs(text: str) -> str:
-    """SQL for the distinct digests of a text's paragraphs, which end at line breaks.
+    """SQL for the distinct digests of a text's paragraphs, which end at line breaks and sentence ends.
 
-    In texts of under 1,000 characters sentences end paragraphs too, so that these have
-    more than one.
+    Texts of any length are cut alike, so that a short and a long version keep what they share.
     """
-    parts = f"split({text}, if(length({text}) < {_SHORT_TEXT}, '[\\n.!?]+', '\\n+'))"
+    parts = f"split({text}, '[\\n.!?]+')"
     hashes = f"transform(filter({parts}, p -> p <> ''), p -> xxhash64(p) & 1073741823L)"
     return f"array_distinct(transform({hashes}, h -> {_MARK}L + shiftleft(h, 14) + {_CHECK.format('h')}))"
 
 
-def _in_cell(digest: str, cell: str, width: int) -> str:
+def _in_cell(digest: str, cell: str) -> str:
     """Each row of cells places a digest by ten other bits."""
-    row = f"14 + 10 * cast({cell} div {width} AS int)"
-    return f"((shiftright(abs({digest}), {row}) & {width - 1}) = ({cell} & {width - 1}))"
+    row = f"14 + 10 * cast({cell} div {_WIDTH} AS int)"
+    return f"((shiftright(abs({digest}), {row}) & {_WIDTH - 1}) = ({cell} & {_WIDTH - 1}))"
 
 
-def sketch(digests: str, width: int = _WIDTH) -> str:
-    """SQL for the cells of a sketch: in each the sum of the digests that belong to it."""
-    return (f"transform(sequence(0, {3 * width - 1}), c -> aggregate({digests}, 0L, "
-            f"(t, d) -> if({_in_cell('d', 'c', width)}, t + d, t)))")
+def sketch(digests: str) -> str:
+    """SQL for the cells of a sketch: in each the sum of the digests that belong to it.
+
+    A row's digests are dealt to quarters first, so that each cell looks through a quarter of them.
+    """
+    def row(shift: int) -> str:
+        quarters = f"transform(sequence(0, {_WIDTH - 1}, {_WIDTH // 4}), q -> filter({digests}, d -> (shiftright(d, {shift}) & {_WIDTH - _WIDTH // 4}) = q))"
+        return (f"flatten(transform({quarters}, (part, i) -> transform(sequence(i * {_WIDTH // 4}, i * {_WIDTH // 4} + {_WIDTH // 4 - 1}), "
+                f"c -> aggregate(part, 0L, (t, d) -> if((shiftright(d, {shift}) & {_WIDTH - 1}) = c, t + d, t)))))")
+
+    return f"concat({', '.join(row(14 + 10 * r) for r in range(3))})"
 
 
-def peeled(difference: str, width: int = _WIDTH, rounds: int = 12) -> str:
+def peeled(difference: str, rounds: int = 12) -> str:
     """SQL for how many digests a difference of sketches holds; null if some cannot be recovered.
 
     A cell with a valid digest, added or subtracted, holds nothing else. The digest is
@@ -54,7 +57,7 @@ def peeled(difference: str, width: int = _WIDTH, rounds: int = 12) -> str:
     """
     valid = (f"abs(x) >= {_MARK}L AND abs(x) < {2 * _MARK}L "
              f"AND (abs(x) & 16383L) = {_CHECK.format('(shiftright(abs(x), 14) & 1073741823L)')}")
-    taken = f"transform(s.cells, (x, c) -> aggregate(b, x, (r, d) -> if({_in_cell('d', 'c', width)}, r - d, r)))"
+    taken = f"transform(s.cells, (x, c) -> aggregate(b, x, (r, d) -> if({_in_cell('d', 'c')}, r - d, r)))"
     turn = (f"transform(array(array_distinct(filter(s.cells, x -> {valid}))), b -> if(size(b) = 0, s, "
             f"named_struct('cells', {taken}, 'found', s.found + size(b))))[0]")
     return (f"aggregate(sequence(1, {rounds}), named_struct('cells', {difference}, 'found', 0), (s, i) -> {turn}, "
@@ -68,21 +71,12 @@ def _minus(a: str, b: str) -> str:
 def likeness(a: str, b: str) -> str:
     """SQL for the share of paragraphs that two texts have in common, from 0 to 1.
 
-    ``a`` and ``b`` are columns with ``digests`` and ``cells``. Where the fingerprints' cells
-    cannot be peeled, larger sketches are, for a group of digests at a time. Should the largest
-    fail too, the group's digests are compared themselves.
+    ``a`` and ``b`` are columns with ``digests`` and ``cells``. Where texts differ in more
+    paragraphs than the fingerprints' cells can tell apart, the digests themselves are compared.
     """
     both = f"(size({a}.digests) + size({b}.digests))"
-    groups = f"cast(ceil({both} / {_GROUP}) AS int)"
-
-    def of_group(side: str) -> str:
-        return f"filter({side}.digests, d -> pmod(xxhash64(d), {groups}) = g)"
-
-    exact = "size(array_except(p.a, p.b)) + size(array_except(p.b, p.a))"
-    tries = ", ".join(peeled(_minus(sketch("p.a", w), sketch("p.b", w)), w) for w in _LARGER)
-    larger = (f"aggregate(transform(sequence(0, {groups} - 1), g -> named_struct('a', {of_group(a)}, 'b', {of_group(b)})), 0, "
-              f"(n, p) -> n + coalesce({tries}, {exact}))")
-    differing = f"coalesce({peeled(_minus(f'{a}.cells', f'{b}.cells'))}, {larger})"
+    exact = f"{both} - 2 * size(array_intersect({a}.digests, {b}.digests))"
+    differing = f"coalesce({peeled(_minus(f'{a}.cells', f'{b}.cells'))}, {exact})"
     return f"if({both} = 0, 1D, 1D - {differing} / {both})"
 
 

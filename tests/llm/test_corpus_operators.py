@@ -191,7 +191,7 @@ def test_fingerprints_count_common_paragraphs(spark):
     got = {r.doc_id: r for r in fingerprints.compare_versions(table(spark, texts), rows_per_block=2).collect()}
 
     def parts(text):
-        return {p for p in re.split(r"[\n.!?]+" if len(text) < 1000 else r"\n+", text) if p}
+        return {p for p in re.split(r"[\n.!?]+", text) if p}
 
     def alike(a, b):
         return 1 - len(a ^ b) / (len(a) + len(b)) if a or b else 1
@@ -207,6 +207,15 @@ def test_fingerprints_count_common_paragraphs(spark):
     assert fingerprints.compare_versions(table(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_fingerprints_of_short_and_long_versions_agree(spark):
+    rng = random.Random(6)
+    sentences = [" ".join(prose(rng, 10)) + "." for _ in range(25)]
+    texts = ["".join(sentences), "".join(sentences[:12]), ""]  # the long text's edited version keeps three quarters of it
+    assert len(texts[0]) > 1300 and len(texts[1]) < 1000
+    got = {r.doc_id: r for r in fingerprints.compare_versions(table(spark, texts)).collect()}
+    assert got[1].near_next == pytest.approx(24 / 37) and got[1].near_edited > 0.6
+
+
 # Made-up personal data.
 PERSONAL = ["a@b.com@c.d x@y.z-+q@w.e.r é@é.com", "1.2.3.4.5 256.1.1.1 0001.2.3.4", "4111 1111 1111 1111, 4111-1111-1111-1112, 4242424242424242",
             "+1 (555) 123-4567 +1-- 2 +++12345678 +12 34", None, "", "9" * 3000, "a" * 20000, "日1.1.1.1日😀+4412345678", "a@b.c" * 50]
