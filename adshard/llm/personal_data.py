@@ -35,7 +35,7 @@ LOOSE = {
     "phone": r"(?<![0-9+])(?:00[0-9]{1,3}[ ./-]?)?\(?[0-9]{2,4}\)?[ ./-]{1,2}[0-9]{3,4}[ ./-][0-9]{3,4}(?![0-9])",
 }
 # What a text must hold for a pattern to be worth trying; for the others any digit.
-_NEEDS = {("email", True): "contains({0}, '@')", ("email", False): r"{0} RLIKE r'[(\[{{] ?at ?[)\]}}]'", ("phone", True): "contains({0}, '+')"}
+_NEEDS = {("email", True): "contains({0}, '@')", ("email", False): r"{0} RLIKE r'@|[(\[{{] ?at ?[)\]}}]'", ("phone", True): "contains({0}, '+')"}
 _ANY_DIGIT = "{0} RLIKE '[0-9]'"
 _CUES = {
     "email": "mail|contact|kontakt|correo|courriel|write|@", "ip": "ip|host|server|address|adresse",
@@ -102,7 +102,8 @@ def _features(value: str, before: str, after: str, kind: str) -> dict[str, str]:
 
 # How strict finds are rewritten into looser spellings, and into near misses that are no personal data.
 _SPELLINGS = {
-    "email": [("@", " (at) "), ("@", "[at]"), (r"@([A-Za-z0-9-]+)\.", " (at) $1 (dot) ")],
+    "email": [("@", " (at) "), ("@", "[at]"), (r"@([A-Za-z0-9-]+)\.", " (at) $1 (dot) "),
+              ("@", " @ "), (r"@([A-Za-z0-9-]+)\.", "@$1 [dot] ")],
     "ip": [(r"\.", "[dot]"), (r"\.", " . ")],
     "card": [(r"^([0-9]{4})[ -]?([0-9]{4})[ -]?([0-9]{4})[ -]?", "$1.$2.$3."), (r"^([0-9]{4})[ -]?([0-9]{4})[ -]?([0-9]{4})[ -]?", "$1 / $2 / $3 / ")],
     "phone": [(r"^\+[0-9]+ ?", ""), (r"^\+[0-9]+ ?\(?([0-9]{2,4})\)? ?", "$1-"), (r"^\+", "00")],

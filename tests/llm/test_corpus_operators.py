@@ -248,6 +248,14 @@ def test_trees_accept_other_spellings(spark):
     assert got[61].spans == "email:9:32" and got[61].n_email == 0 and got[62].spans == ""
 
 
+def test_loose_addresses_with_a_plain_at_sign(spark):
+    # Made-up addresses; no text holds a bracketed "at".
+    texts = [f"write to user{i}@mail{i % 7}.com now" for i in range(60)]
+    texts += ["write to jane.doe @ example.com now", "write to jane@example [dot] com now"]
+    got = {r.doc_id: r.spans for r in personal_data.personal_data_report(table(spark, texts)).collect()}
+    assert (got[61], got[62]) == ("email:9:31", "email:9:31")
+
+
 def held_out_accuracy(rows, labels):
     known = {r.doc_id: r[1] for r in labels.collect() if r[1] is not None}
     own = [(known[r.doc_id], r.predicted) for r in rows if r.held_out and r.doc_id in known]
