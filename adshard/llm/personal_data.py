@@ -137,14 +137,35 @@ def _examples(found: DataFrame, kind: str) -> DataFrame:
                 *[F.expr(features[n]).alias(n) for n in FEATURES])
 
 
+def _sample(docs: DataFrame, max_documents: int) -> DataFrame:
+    """Texts to learn from: ``max_documents`` of any, and for each kind a quarter as many that have strict finds of it.
+
+    Texts are drawn by their hashes, so that only these are sorted; copies count once.
+    """
+    texts = docs.select(F.col("text").cast("string").alias("text")).filter("text RLIKE '[0-9@]'").withColumn("key", F.xxhash64("text"))
+    known = texts.select("key", *[F.expr(f"size({_strict('text', kind)}) > 0").alias(kind) for kind in KINDS]).distinct().checkpoint()
+    drawn = [known.select("key").orderBy("key").limit(max_documents)]
+    drawn += [known.filter(kind).select("key").orderBy("key").limit(-(-max_documents // 4)) for kind in KINDS]
+    keys = functools.reduce(DataFrame.unionByName, drawn).distinct()  # at most twice max_documents numbers
+    return texts.join(F.broadcast(keys), "key").groupBy("key").agg(F.min("text").alias("text")).repartition(32)
+
+
+def _first_half(key: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Every second key of each label, so that both halves have examples of a label with two keys."""
+    half = np.zeros(len(key), bool)
+    for side in (0, 1):
+        half[label == side] = np.unique(key[label == side], return_inverse=True)[1] % 2 == 0
+    return half
+
+
 def train(docs: DataFrame, max_documents: int = 4000, precision: float = 0.99) -> dict[str, str]:
-    """For each kind SQL that decides on a candidate ``m``, learned from at most ``max_documents`` documents.
+    """For each kind SQL that decides on a candidate ``m``, learned from at most twice ``max_documents`` documents.
 
     Of each kind's examples half fit the trees and half set the threshold: the lowest from
-    which on at least ``precision`` of them are right. A kind without strict finds accepts no candidate.
+    which on at least ``precision`` of them are right. A kind without strict finds in any
+    document accepts no candidate.
     """
-    sample = docs.select(F.col("text").cast("string").alias("text")).filter("text RLIKE '[0-9@]'") \
-        .orderBy(F.xxhash64("text"), "text").limit(max_documents).repartition(32)  # a limit leaves one partition
+    sample = _sample(docs, max_documents)
     # Each pattern runs once over the sample; all examples come from the spans it leaves.
     found = sample.select(*[F.expr(_strict("text", kind)).alias(f"sure_{kind}") for kind in KINDS],
                           *[F.expr(_spans("text", kind, False)).alias(f"loose_{kind}") for kind in KINDS]).checkpoint()
@@ -153,7 +174,7 @@ def train(docs: DataFrame, max_documents: int = 4000, precision: float = 0.99) -
     for kind in KINDS:
         rows = examples[examples["kind"] == kind].sort_values(["key", "label", *FEATURES])
         label, x = rows["label"].to_numpy(float), rows[FEATURES].to_numpy(float)
-        half = rows["key"].to_numpy() % 2 == 0
+        half = _first_half(rows["key"].to_numpy(), label)
         if not label[half].any() or not label[~half].any():
             decide[kind] = "false"
             continue

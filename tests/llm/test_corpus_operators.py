@@ -256,6 +256,14 @@ def test_loose_addresses_with_a_plain_at_sign(spark):
     assert (got[61], got[62]) == ("email:9:31", "email:9:31")
 
 
+def test_rare_kinds_are_learned(spark):
+    # Made-up numbers: one text in 200 has a phone number in the strict format.
+    texts = [f"order {i} of {i % 9} units" for i in range(3980)]
+    texts += [f"please call +1 ({200 + i}) 555-{1000 + i} now" for i in range(20)]
+    decide = personal_data.train(table(spark, texts), max_documents=40)
+    assert decide["phone"] != "false" and decide["card"] == "false"
+
+
 def held_out_accuracy(rows, labels):
     known = {r.doc_id: r[1] for r in labels.collect() if r[1] is not None}
     own = [(known[r.doc_id], r.predicted) for r in rows if r.held_out and r.doc_id in known]
