@@ -22,6 +22,9 @@ _IN_WORD[0x80:] = True
 for _first, _last in ("09", "az", "AZ"):
     _IN_WORD[ord(_first):ord(_last) + 1] = True
 
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A"):ord("Z") + 1] += 32
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that all their bits depend on each other (a bijection)."""
@@ -101,19 +104,43 @@ def hash_spans(symbols: np.ndarray, start: np.ndarray, end: np.ndarray, value: n
     return mix(out)
 
 
+def spans(inside: np.ndarray, text_start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each run of marked bytes; runs end where a text does."""
+    padded = np.zeros(len(inside) + 2, bool)
+    padded[1:-1] = inside
+    cut = text_start[(text_start > 0) & (text_start < len(inside))]
+    opens, closes = inside & ~padded[:-2], inside & ~padded[2:]
+    opens[cut] = inside[cut]
+    closes[cut - 1] = inside[cut - 1]
+    return np.flatnonzero(opens), np.flatnonzero(closes) + 1
+
+
 def words(column: pa.Array) -> Words:
     """The words of every text of an Arrow string column."""
     data, text_start = utf8(column)
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _IN_WORD[data]
-    cut = text_start[(text_start > 0) & (text_start < len(data))]
-    opens, closes = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
-    opens[cut] = inside[1:-1][cut]
-    closes[cut - 1] = inside[1:-1][cut - 1]
-    start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    start, end = spans(_IN_WORD[data], text_start)
     return Words(hash_spans(data, start, end, _VALUE), start, end, np.searchsorted(start, text_start), data, text_start)
 
 
+def lower(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z, and nothing else, in lower case."""
+    return _LOWER[data]
+
+
+def joined(data: np.ndarray, inside: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The spans, which together hold just the bytes marked ``inside``, as an Arrow array of strings."""
+    offsets = np.concatenate([[0], np.cumsum(end - start)])
+    return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(offsets), pa.py_buffer(data[inside]))
+
+
+def word_strings(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words in lower case, and where each text's begin."""
+    data, text_start = utf8(column)
+    inside = _IN_WORD[data]
+    start, end = spans(inside, text_start)
+    return joined(lower(data), inside, start, end), np.searchsorted(start, text_start)
+
+
 def grams(w: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every text's word n-grams in order, and where each text's begin.
 
