@@ -14,7 +14,6 @@ resulting table.
 from __future__ import annotations
 
 import datetime as _dt
-import json
 import logging
 from collections.abc import Sequence
 from typing import Any
@@ -127,14 +126,14 @@ def listed_campaigns_delete_job(requests: DataFrame, site: str = COUPANG, sheet:
 # ---------------------------------------------------------------- running jobs on a stored table
 
 def run_job(spark: SparkSession, table_path: str, mutations: list[Mutation],
-            start: Any = None, end: Any = None) -> RewriteResult:
+            start: Any = None, end: Any = None, **options: Any) -> RewriteResult:
     """Persist ``mutations`` on the day-partitioned daily table at ``table_path``.
 
-    Raises :class:`DuplicateMappingKey` when a brand backfill meets a used
-    duplicate key; nothing is written then.
+    ``options`` are those of :func:`adshard.operators.rewrite.rewrite_days`. Raises
+    :class:`DuplicateMappingKey` when a brand backfill meets a used duplicate key; nothing is written then.
     """
     try:
-        result = rewrite_days(spark, table_path, AD_DAILY_SCHEMA, mutations, start, end)
+        result = rewrite_days(spark, table_path, AD_DAILY_SCHEMA, mutations, start, end, **options)
     except Exception as exc:
         if DUPLICATE_KEY_MESSAGE in str(exc):
             raise DuplicateMappingKey(str(exc).splitlines()[0]) from exc
@@ -224,26 +223,13 @@ def maintenance_jobs(brand_mapping: DataFrame, keyword_mapping: DataFrame, reque
 
 
 def run_all(spark: SparkSession, table_path: str, brand_mapping: DataFrame, keyword_mapping: DataFrame,
-            requests: DataFrame, run_id: str | None = None) -> RewriteResult | None:
+            requests: DataFrame, run_id: str | None = None) -> RewriteResult:
     """Run the five jobs as one chain and persist the changed days once.
 
-    Counts come per job and day. With ``run_id``, a marker written after the commit
-    makes a restart of the same run skip the work; without it the run is repeated,
-    which leaves the same table because every job is idempotent.
+    Counts come per job and day, also from a run that stopped halfway and was started again. With
+    ``run_id``, starting a finished run again only returns its counts.
     """
-    marker = f"{table_path.rstrip('/')}/_runs/{run_id}.json" if run_id else None
-    if marker:
-        fs, jp = hadoop_fs(spark, marker)
-        if fs.exists(jp):
-            log.info("run %s already committed", run_id)
-            return None
-    result = run_job(spark, table_path, maintenance_jobs(brand_mapping, keyword_mapping, requests))
-    if marker:
-        fs, jp = hadoop_fs(spark, marker)
-        out = fs.create(jp, True)
-        out.write(json.dumps({"days": [str(d) for d in result.rewritten_days]}).encode("utf-8"))
-        out.close()
-    return result
+    return run_job(spark, table_path, maintenance_jobs(brand_mapping, keyword_mapping, requests), run_id=run_id)
 
 
 def maintenance_run_all(spark: SparkSession, root: str) -> DataFrame:

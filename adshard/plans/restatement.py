@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adshard.functions import month_start, total
 from adshard.operators.mutations import Mutation, apply, hit_col, join_update, mark
-from adshard.operators.rewrite import AFFECTED_SCHEMA, read_partitioned
+from adshard.operators.rewrite import AFFECTED_SCHEMA, RewriteResult, read_partitioned
 from adshard.plans import maintenance
 from adshard.plans.quality import DEDUPE_FACT_LATEST_LOAD_SQL, latest_loads
 from adshard.schema import AD_DAILY_SCHEMA, METRIC_COLUMNS
@@ -30,17 +30,18 @@ def brand_restatement_job(brand_mapping: DataFrame) -> Mutation:
 def restate_brands(spark: SparkSession, table_path: str, brand_mapping: DataFrame) -> DataFrame:
     """Correct the stored table's brands; the rows and spend that moved, per month, marketplace and pair of brands.
 
-    The report is written before the table changes. Only days with corrected rows are rewritten.
+    The report is stored with the run's journal before the table changes, so a run that stopped and
+    is started again returns it whole. Only days with corrected rows are rewritten.
     """
     job = brand_restatement_job(brand_mapping)
-    table = read_partitioned(spark, table_path, AD_DAILY_SCHEMA).withColumn("old_brand", F.col("Brand_Name"))
-    moved = mark(table, [job]).filter(hit_col(0)).groupBy(
-        month_start("Date").alias("month"), "Site", "old_brand", F.col("Brand_Name").alias("new_brand")) \
-        .agg(F.count(F.lit(1)).alias("rows"), total("Cost").alias("cost"))
-    report = work_dir(spark, "restated_brands")
-    moved.write.parquet(report)
-    maintenance.run_job(spark, table_path, [job])
-    return spark.read.schema(moved.schema).parquet(report)
+
+    def moved(table: DataFrame) -> DataFrame:
+        return mark(table.withColumn("old_brand", F.col("Brand_Name")), [job]).filter(hit_col(0)).groupBy(
+            month_start("Date").alias("month"), "Site", "old_brand", F.col("Brand_Name").alias("new_brand")) \
+            .agg(F.count(F.lit(1)).alias("rows"), total("Cost").alias("cost"))
+
+    result = maintenance.run_job(spark, table_path, [job], report=moved)
+    return spark.read.schema("month date, Site string, old_brand string, new_brand string, rows long, cost long").parquet(result.report_path)
 
 
 def restate_brand_names(spark: SparkSession, root: str) -> DataFrame:
@@ -63,6 +64,16 @@ def backfill_job_affected_counts(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([row for result in results for row in result.affected], AFFECTED_SCHEMA)
 
 
+# ---------------------------------------------------------------- reports of whole runs
+
+RUN_REPORT_SCHEMA = "job string, Date date, affected long, rows_left long"
+
+
+def run_report(spark: SparkSession, result: RewriteResult) -> DataFrame:
+    """One row per job and day with selected rows: how many, and the day's rows right after the job."""
+    return spark.createDataFrame([(job, day, n, result.rows_left.get((job, day))) for job, day, n in result.affected], RUN_REPORT_SCHEMA)
+
+
 # ---------------------------------------------------------------- dashboard
 
 DASHBOARD_KEYS = ["Date", "Site", "Brand_Name", "Ad_Type", "K_Type_D1"]

@@ -85,25 +85,51 @@ def test_duplicate_key_of_a_deleted_row_is_harmless(spark):
     assert [tuple(r) for r in m.apply(table, steps).collect()] == [("q", "C")]
 
 
-def test_rewrite_survives_a_stop_between_swaps(spark, tmp_path, monkeypatch):
-    path = f"{tmp_path}/t"
-    rows = [(DAY + dt.timedelta(i), site, 1) for i in range(4) for site in (("x", "y") if i else ("x",))]
-    frame = spark.createDataFrame(rows, "Date date, Site string, n int")
-    rewrite.store_partitioned(frame, path)
-    drop = [m.where_delete("drop", F.col("Site") == "x")]
+def stop_after(monkeypatch, moves):
+    """Let the given number of folder moves succeed and fail the next one; returns a function that lifts this."""
     move, calls = rewrite._move, []
 
     def stops(fs, source, target):
         calls.append(1)
-        if len(calls) == 4:  # the second day's old folder is away, its new one isn't there yet
+        if len(calls) > moves:
             raise OSError("stopped")
         move(fs, source, target)
 
     monkeypatch.setattr(rewrite, "_move", stops)
-    with pytest.raises(OSError):
-        rewrite.rewrite_days(spark, path, frame.schema, drop)
-    monkeypatch.setattr(rewrite, "_move", move)
-    rewrite.rewrite_days(spark, path, frame.schema, drop)
-    got = rewrite.read_partitioned(spark, path, frame.schema).collect()
-    assert sorted(map(tuple, got)) == sorted(r for r in rows if r[1] == "y")
-    assert f"Date={DAY}" not in os.listdir(path)  # the day that lost all its rows is gone
+    return lambda: monkeypatch.setattr(rewrite, "_move", move)
+
+
+def test_rewrite_survives_a_stop_between_swaps(spark, tmp_path, monkeypatch):
+    rows = [(DAY + dt.timedelta(i), site, 1) for i in range(4) for site in (("x", "y") if i else ("x",))] + [(None, "x", 1), (None, "y", 1)]
+    frame = spark.createDataFrame(rows, "Date date, Site string, n int")
+    drop = [m.where_delete("drop", F.col("Site") == "x")]
+    sites = lambda table: table.groupBy("Site").count()
+    # 3 moves: the second day's old folder is away, its new one isn't there yet. 10: all swapped, not yet returned.
+    for moves in (3, 10):
+        path = f"{tmp_path}/t{moves}"
+        rewrite.store_partitioned(frame, path)
+        lift = stop_after(monkeypatch, moves)
+        with pytest.raises(OSError):
+            rewrite.rewrite_days(spark, path, frame.schema, drop, report=sites)
+        lift()
+        other = rewrite.rewrite_days(spark, path, frame.schema, [m.where_delete("other", F.lit(False))])
+        assert not other.resumed and not other.affected
+        again = rewrite.rewrite_days(spark, path, frame.schema, drop, report=sites)
+        assert again.resumed and again.affected == [("drop", None, 1), *(("drop", DAY + dt.timedelta(i), 1) for i in range(4))]
+        assert again.rows_left["drop", DAY] == 0 and again.rows_left["drop", None] == 1 and again.emptied_days == [DAY]
+        assert {tuple(r) for r in spark.read.parquet(again.report_path).collect()} == {("x", 5), ("y", 4)}
+        got = rewrite.read_partitioned(spark, path, frame.schema).collect()
+        assert sorted(map(tuple, got), key=str) == sorted((r for r in rows if r[1] == "y"), key=str)
+        assert f"Date={DAY}" not in os.listdir(path)  # the day that lost all its rows is gone
+        third = rewrite.rewrite_days(spark, path, frame.schema, drop)
+        assert not third.resumed and not third.affected
+
+
+def test_a_run_with_an_id_is_done_once(spark, tmp_path):
+    path = f"{tmp_path}/t"
+    frame = spark.createDataFrame([(DAY, 1)], "Date date, n int")
+    rewrite.store_partitioned(frame, path)
+    add = [m.where_update("add", {"n": F.col("n") + 1}, F.lit(True))]
+    results = [rewrite.rewrite_days(spark, path, frame.schema, add, run_id=run) for run in ("a", "a", "b")]
+    assert [r.resumed for r in results] == [False, True, False] and results[0].affected == results[1].affected
+    assert [r.n for r in rewrite.read_partitioned(spark, path, frame.schema).collect()] == [3]
