@@ -112,8 +112,8 @@ def load_report_lines(spark: SparkSession, lines: DataFrame, table_path: str, qu
     """Append typed report lines not yet in the day-partitioned table at ``table_path``.
 
     Lines already loaded (by ``file_id``, ``line_no``) are skipped, so a rerun or a
-    restart after a failed run loads no line twice. Rejected lines are appended to
-    ``quarantine_path`` with their reason.
+    restart after a failed run loads no line twice. Rejected lines are kept in
+    ``quarantine_path`` with their reason, also once each.
     """
     accepted, rejected = typed_report_lines(lines, site)
     fs, jp = hadoop_fs(spark, table_path)
@@ -121,7 +121,16 @@ def load_report_lines(spark: SparkSession, lines: DataFrame, table_path: str, qu
         done = spark.read.parquet(table_path).select("file_id", "line_no")
         accepted = accepted.join(done, ["file_id", "line_no"], "left_anti")
     accepted.hint("rebalance", F.col("Date")).write.mode("append").partitionBy("Date").parquet(table_path)
-    rejected.write.mode("append").parquet(quarantine_path)
+    quarantine(rejected, quarantine_path)
+
+
+def quarantine(rejected: DataFrame, path: str) -> None:
+    """Keep rejected report lines with their reason, each (``file_id``, ``line_no``) once however often it is delivered."""
+    fs, target = hadoop_fs(rejected.sparkSession, path)
+    if fs.exists(target):
+        known = rejected.sparkSession.read.schema(rejected.schema).parquet(path).select("file_id", "line_no")
+        rejected = rejected.join(known, ["file_id", "line_no"], "left_anti").select(*rejected.columns)
+    rejected.write.mode("append").parquet(path)
 
 
 def load_report_lines_to_daily(spark: SparkSession, root: str) -> DataFrame:

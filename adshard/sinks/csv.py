@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adshard.operators.numbering import number_rows
 from adshard.session import hadoop_fs
 
 BOM = "\ufeff"
@@ -60,7 +63,7 @@ def split_daily_csv(spark: SparkSession, df: DataFrame, keys: list[Column], name
 
 
 def _move_parts(spark: SparkSession, staged: str, out_dir: str) -> None:
-    """Rename ``staged/_file=<name>/part-*.csv`` to ``out_dir/<name>``."""
+    """Rename ``staged/_file=<name>/part-*`` to ``out_dir/<name>``."""
     fs, jstaged = hadoop_fs(spark, staged)
     jvm = spark.sparkContext._jvm
     it = fs.listFiles(jstaged, True)
@@ -78,6 +81,39 @@ def _move_parts(spark: SparkSession, staged: str, out_dir: str) -> None:
             raise OSError(f"cannot move {p} to {out_dir}/{name}")
 
 
+def write_lines(lines: DataFrame, out_dir: str, extension: str, lines_per_part: int) -> DataFrame:
+    """Write text files named by column ``file`` with the lines in column ``line``, in order of ``line_no`` (from 1, without gaps).
+
+    A file of more than ``lines_per_part`` lines is written by several tasks, as ``<file><extension>``,
+    ``<file>_2<extension>`` and so on; joined in this order they are the one file. Returns ``file``,
+    ``file_name``, ``first_line`` and ``lines`` of every part.
+    """
+    spark, staged = lines.sparkSession, f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+    part = F.floor((F.col("line_no") - 1) / lines_per_part) + 1
+    name = F.concat("file", F.when(part > 1, F.concat(F.lit("_"), part.cast("string"))).otherwise(""), F.lit(extension))
+    # A partition column that can be null would be sorted anew, without regard to line_no.
+    named = lines.select("file", "line_no", "line", F.coalesce(name, F.lit(extension)).alias("_file"))
+    named.repartition("_file").sortWithinPartitions("_file", "line_no").select("line", "_file").write.partitionBy("_file").text(staged)
+    _move_parts(spark, staged, out_dir)
+    return named.groupBy("file", F.col("_file").alias("file_name")).agg(F.min("line_no").alias("first_line"), F.count(F.lit(1)).alias("lines"))
+
+
+def write_csv_parts(df: DataFrame, file: str, order: Sequence[str], out_dir: str, lines_per_part: int = 5_000_000) -> DataFrame:
+    """Write one CSV file per value of column ``file``, its rows in ``order``; long ones in numbered parts.
+
+    The format is that of :func:`split_daily_csv`; the byte-order mark and the header stand in the first part only. Column
+    ``file`` and the columns whose names begin with an underscore are not written. Returns ``file``, ``file_name`` and ``rows`` of every part.
+    """
+    columns = [c for c in df.columns if c != file and not c.startswith("_")]
+    options = {k: v for k, v in CSV_WRITE_OPTIONS.items() if k not in ("header", "encoding")}
+    numbered = number_rows(df.withColumnRenamed(file, "_file"), order, ["_file"], "_row")
+    body = numbered.select(F.col("_file").alias("file"), (F.col("_row") + 1).alias("line_no"), F.to_csv(F.struct(*columns), options).alias("line"))
+    titles = F.to_csv(F.struct(*[F.lit(c).alias(f"c{i}") for i, c in enumerate(columns)]), options)
+    heads = numbered.filter("_row = 1").select(F.col("_file").alias("file"), F.lit(1).cast("long").alias("line_no"), F.concat(F.lit(BOM), titles).alias("line"))
+    return write_lines(body.unionByName(heads), out_dir, ".csv", lines_per_part).select(
+        "file", "file_name", (F.col("lines") - (F.col("first_line") == 1).cast("long")).alias("rows"))
+
+
 def export_csv(df: DataFrame, out_root: str, prefix: str, name: str, now: _dt.datetime | None = None) -> str:
     """Export ``df`` with a header to ``<out_root>/<prefix>_<name>_<yyyyMMddHHmmss>`` and return that folder.
 
