@@ -7,50 +7,41 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adshard.llm import words as W
 from adshard.session import checkpoint_root, ship_package
 from adshard.sources.tables import read_table
 
-SEED_WORDS = 8  # words in a seed
-SPREAD = 16  # one seed at least in so many neighbouring positions
+PART = 4  # equal words on each side of a seed's middle word, which may differ
+SEED_WORDS = 2 * PART + 1
+ONE_IN = 4  # seeds kept: those whose hash this number divides
+SPREAD = 16  # neighbouring seeds on one diagonal lie at most so far apart
+LINK = (24, 64)  # words from a seed to the one that it is linked with
 PAGE = 128  # words in a stored page
 MARGIN = 64  # words around a chain that its alignment may add
 REACH = 24  # words that an alignment step may skip
+SLACK = 0.15  # how much less alike a stretch may be than the passage as a whole
 _SKIP_COST = 0.25  # per word that a chain skips in either document
 
 
-def _sliding(ufunc: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
-    """``ufunc`` over each window of ``width`` (a power of two) values."""
-    step = 1
-    while step < width:
-        x = ufunc(x[:-step], x[step:])
-        step *= 2
-    return x
-
-
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The word runs whose hash is the least in some window around them, so equal passages have equal seeds."""
+    """A fixed share of all seeds, chosen by their hashes, so equal passages have equal seeds whatever surrounds them."""
     for batch in W.slices(batches):
         w = W.words(batch.column("text"))
-        value, first = W.grams(w, SEED_WORDS)
-        counts = np.diff(first)
-        if len(value) < SPREAD:
-            continue
-        text = np.repeat(np.arange(len(counts)), counts)
-        least = _sliding(np.minimum, value, SPREAD)
-        least[text[:len(least)] != text[SPREAD - 1:]] = 0  # windows over two texts don't count
-        padded = np.concatenate([np.zeros(SPREAD - 1, np.uint64), least, np.zeros(SPREAD - 1, np.uint64)])
-        at = np.arange(len(value)) - first[:-1][text]
-        again = np.zeros(len(value), bool)  # in a run that repeats itself, one seed per window is enough
-        for back in range(1, SPREAD):
+        part, first = W.grams(w, PART)
+        text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        at = np.arange(len(part)) - first[:-1][text]
+        begin = np.flatnonzero(at[PART + 1:] > PART)  # the second part lies in the same text
+        value = W.mix(part[begin] * np.uint64(3) + part[begin + PART + 1])
+        again = np.zeros(len(value), bool)  # in a run that repeats itself, few seeds are enough
+        for back in range(1, min(SPREAD, len(value))):
             again[back:] |= value[back:] == value[:-back]
-        keep = (_sliding(np.maximum, padded, SPREAD) == value) & (~again | (at % SPREAD == 0))
+        keep = (value % np.uint64(ONE_IN) == 0) & (~again | (at[begin] % SPREAD == 0))
         doc = batch.column("doc_id").to_numpy()
-        yield pa.RecordBatch.from_arrays([pa.array(value[keep].view(np.int64)), pa.array(doc[text[keep]]),
-                                          pa.array(at[keep].astype(np.int32))], names=["seed", "doc_id", "at"])
+        yield pa.RecordBatch.from_arrays([pa.array(value[keep].view(np.int64)), pa.array(doc[text[begin[keep]]]),
+                                          pa.array(at[begin[keep]].astype(np.int32))], names=["seed", "doc_id", "at"])
 
 
 def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,30 +148,39 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
-def _walk(x: np.ndarray, y: np.ndarray, likeness: float) -> tuple[int, int, int]:
+def _walk(x: np.ndarray, y: np.ndarray, likeness: float) -> tuple[tuple[int, int, int], tuple[int, int, int]]:
     """How far two word lists run on alike from their starts, with small differences, and the words matched.
 
-    After a difference the walk goes on at the nearest place where four words agree again.
-    It ends where the words matched exceed the share ``likeness`` of those passed by most.
+    After a difference the walk goes on at the same distance if two words agree within the next few, else at the
+    nearest place where four words agree. Each word matched counts for an end, each word passed against it:
+    by a little less than ``likeness`` for the first end returned, by ``likeness`` for the second, nearer one.
     """
     i = j = matched = 0
-    best, end = 0.0, (0, 0, 0)
+    rates = (likeness - SLACK, likeness)
+    best, end = [0.0, 0.0], [(0, 0, 0), (0, 0, 0)]
     while True:
         n = min(len(x) - i, len(y) - j)
         differ = x[i:i + n] != y[j:j + n]
         same = int(np.argmax(differ)) if differ.any() else n
         i, j, matched = i + same, j + same, matched + same
-        gain = matched - likeness * max(i, j)
-        if gain > best:
-            best, end = gain, (i, j, matched)
+        for k, rate in enumerate(rates):
+            gain = matched - rate * max(i, j)
+            if gain > best[k] - 1e-9:
+                best[k], end[k] = gain, (i, j, matched)
+        near = ~differ[same:same + 5]
+        pair = np.flatnonzero(near[:-1] & near[1:])
+        if len(pair):
+            step = int(pair[0])
+            i, j, matched = i + step, j + step, matched + int(near[:step].sum())
+            continue
         a, b = x[i:i + REACH + 3], y[j:j + REACH + 3]
-        if len(a) < 4 or len(b) < 4 or gain < best - REACH:
-            return end
+        if len(a) < 4 or len(b) < 4 or matched - rates[0] * max(i, j) < best[0] - REACH:
+            return end[0], end[1]
         a = np.lib.stride_tricks.sliding_window_view(a, 4).copy().view(np.uint64)
         b = np.lib.stride_tricks.sliding_window_view(b, 4).copy().view(np.uint64)
         p, q = np.nonzero(a == b.T)
         if not len(p):
-            return end
+            return end[0], end[1]
         nearest = int(np.argmin(p + q))
         i, j = i + int(p[nearest]), j + int(q[nearest])
 
@@ -203,39 +203,32 @@ def _aligned(min_words: int, likeness: float):
             for a, c in zip(anchors[::2], anchors[1::2]):
                 if a < done:
                     continue
-                ahead, other_ahead, right = _walk(x[a - low:], y[c - other_low:], likeness)
-                back, other_back, left = _walk(x[:a - low][::-1], y[:c - other_low][::-1], likeness)
+                forth = _walk(x[a - low:], y[c - other_low:], likeness)
+                back = _walk(x[:a - low][::-1], y[:c - other_low][::-1], likeness)
+                # The longer passage counts if it is alike enough as a whole.
+                for (ahead, other_ahead, right), (behind, other_behind, left) in zip(forth, back):
+                    if left + right >= likeness * max(ahead + behind, other_ahead + other_behind) - 1e-9:
+                        break
                 done = a + ahead
-                if back + ahead >= min_words:
-                    rows.append((doc, source, a - back, done, c - other_back, c + other_ahead, left + right))
+                if behind + ahead >= min_words:
+                    rows.append((doc, source, a - behind, done, c - other_behind, c + other_ahead, left + right))
         if rows:
             yield _batch(rows, _PASSAGE)
 
     return align
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 50, likeness: float = 0.8) -> DataFrame:
-    """Passages of at least ``min_words`` words that a document shares with one of a smaller id.
+def _with_first(seeds: DataFrame) -> DataFrame:
+    """The seeds that several documents have, with the first of these documents and the seed's place there."""
+    first = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("o"), F.max("doc_id").alias("last")) \
+        .filter("last <> o.doc_id").select("seed", F.col("o.doc_id").alias("source_id"), F.col("o.at").alias("source_at"))
+    return seeds.join(first, "seed")
 
-    ``docs`` has ``doc_id`` (long) and ``text``; other columns are ignored. Returns
-    ``doc_id``, ``source_id``, the passage's words ``start`` to ``end`` (exclusive, from 0), where
-    it stands in the source, and ``same_words``, the number of words that agree, at least
-    ``likeness`` of the passage. Passages of a document may overlap if it shares them with several.
 
-    Seeds (runs of eight words) are matched with the first document that has them, so a
-    passage in n documents gives n - 1 results, not all pairs. Null and short texts have no
-    passages; rows with a null id are left out; rows that repeat an id count as one document.
-    """
-    checkpoint_root(docs.sparkSession)
-    ship_package(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
-        .filter("doc_id IS NOT NULL")
-    seeds = texts.mapInArrow(_seeds, "seed long, doc_id long, at int")
-    origin = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("o"), F.max("doc_id").alias("last")) \
-        .filter("last <> o.doc_id").select("seed", F.col("o.doc_id").alias("source_id"), F.col("o.at").alias("source_at"))
-    matches = seeds.join(origin, "seed").filter("doc_id <> source_id").select("doc_id", "source_id", "at", "source_at")
+def _passages(seeds: DataFrame, pages: DataFrame, min_words: int, likeness: float) -> DataFrame:
+    """Chain the seeds that each two documents share and align the texts around the chains."""
     order = ["doc_id", "source_id", "at", "source_at"]
-    chained = matches.repartition("doc_id").sortWithinPartitions(*order).mapInArrow(
+    chained = seeds.filter("doc_id <> source_id").select(*order).repartition("doc_id").sortWithinPartitions(*order).mapInArrow(
         _chained, "doc_id long, source_id long, a long, b long, c long, d long, anchors array<long>").checkpoint()
 
     def pages_of(start: str, end: str):
@@ -245,11 +238,43 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, likeness: float = 0.
     wanted = chained.select("*", F.col("doc_id").alias("doc"), F.lit(0).alias("side"), F.explode(pages_of("a", "b")).alias("page")) \
         .unionByName(chained.select("*", F.col("source_id").alias("doc"), F.lit(1).alias("side"),
                                     F.explode(pages_of("c", "d")).alias("page")))
-    pages = texts.mapInArrow(_pages, "doc long, page int, words binary")
     return wanted.join(pages, ["doc", "page"]).repartition("doc_id", "source_id") \
         .sortWithinPartitions("doc_id", "source_id", "a", "c") \
         .mapInArrow(_aligned(min_words, likeness), "doc_id long, source_id long, start long, end long, "
-                    "source_start long, source_end long, same_words long").distinct()
+                    "source_start long, source_end long, same_words long").distinct().checkpoint()
+
+
+def repeated_passages(docs: DataFrame, min_words: int = 50, likeness: float = 0.8) -> DataFrame:
+    """Passages of at least ``min_words`` words that a document shares with one of a smaller id.
+
+    ``docs`` has ``doc_id`` (long) and ``text``; other columns are ignored. Returns
+    ``doc_id``, ``source_id``, the passage's words ``start`` to ``end`` (exclusive, from 0), where
+    it stands in the source, and ``same_words``, the number of words that agree, at least
+    ``likeness`` of the passage. Passages of a document may overlap if it shares them with several.
+
+    A seed is nine words of which the middle one may differ, so texts in which every fifth word is
+    replaced still share seeds. Seeds are matched with the first document that has them, so a
+    passage in n documents gives n - 1 results, not all pairs. If earlier documents hold only parts of
+    a passage, its seeds lead to them instead; so what no passage covers is matched once more by
+    pairs of seeds that stand some way apart, with the first document that has both.
+
+    Null and short texts have no passages; rows with a null id are left out; rows that repeat an id
+    count as one document.
+    """
+    checkpoint_root(docs.sparkSession)
+    ship_package(docs.sparkSession)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
+        .filter("doc_id IS NOT NULL")
+    pages = texts.mapInArrow(_pages, "doc long, page int, words binary")
+    repeated = _with_first(texts.mapInArrow(_seeds, "seed long, doc_id long, at int")).checkpoint()
+    found = _passages(repeated, pages, min_words, likeness)
+
+    covered = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("covered"))
+    left = repeated.join(covered, "doc_id", "left").filter(
+        "covered IS NULL OR NOT exists(covered, c -> at >= c.start AND at < c.end)").select("seed", "doc_id", "at").distinct()
+    ahead = F.first("seed").over(Window.partitionBy("doc_id").orderBy("at").rangeBetween(*LINK))
+    linked = left.withColumn("other", ahead).filter("other IS NOT NULL").select(F.xxhash64("seed", "other").alias("seed"), "doc_id", "at")
+    return found.unionByName(_passages(_with_first(linked), pages, min_words, likeness))
 
 
 _CUTS = "_repeated_word_ranges"
@@ -279,11 +304,12 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents with each repeated passage left only where it stands first; ``n_chars`` follows the text."""
+    """The documents with each repeated passage left only where it stands first; ``n_chars``, if there, follows the text."""
     found = repeated_passages(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias(_CUTS))
     joined = docs.join(found, "doc_id", "left").select(*docs.columns, _CUTS)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return joined.mapInArrow(_without, schema).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    kept = joined.mapInArrow(_without, schema)
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 
 
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Generators propose e-mail and IP addresses, card and phone numbers in many spellings. What
 keeps to a strict format is taken. Trees judge the rest by format and context; they learn
-from the strict finds of the corpus, rewritten in looser spellings, against the candidates
-that nothing supports. Everything that runs on texts is Spark SQL.
+from the strict finds of the corpus, rewritten in looser spellings, against near misses and
+candidates written in other ways. Everything that runs on texts is Spark SQL.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,15 +126,20 @@ def _clear_of(spans: str) -> str:
 
 
 def _examples(found: DataFrame, kind: str) -> DataFrame:
-    """Labelled candidates of a kind: strict finds in other spellings, their near misses, and loose finds apart from them."""
-    ways = [f"named_struct('value', regexp_replace(m.value, {_quoted(a)}, '{b}'), 'before', m.before, 'after', m.after, 'label', {label})"
+    """Labelled candidates of a kind: strict finds in other spellings, their near misses, and loose finds apart from them.
+
+    ``shape`` is how a candidate is written, whatever its letters and digits are.
+    """
+    ways = [f"named_struct('value', regexp_replace(m.value, {_quoted(a)}, '{b}'), 'before', m.before, 'after', m.after, 'label', {label}, 'loose', false)"
             for label, spellings in ((1, _SPELLINGS[kind]), (0, _NEAR_MISSES[kind])) for a, b in spellings]
     rewritten = f"flatten(transform(sure_{kind}, m -> array({', '.join(ways)})))"
     apart = (f"transform(filter(loose_{kind}, m -> {_clear_of(f'sure_{kind}')}), "
-             "m -> named_struct('value', m.value, 'before', m.before, 'after', m.after, 'label', 0))")
+             "m -> named_struct('value', m.value, 'before', m.before, 'after', m.after, 'label', 0, 'loose', true))")
     features = _features("value", "before", "after", kind)
+    shape = r"regexp_replace(regexp_replace(value, '[A-Za-z_%+-]*[A-Za-z][A-Za-z0-9_%+-]*', 'a'), '[0-9]', '9')" if kind != "email" else \
+        r"regexp_replace(regexp_replace(value, '[A-Za-z0-9_%+-]+', 'a'), '([.]a)+', '')"
     return found.select(F.expr(f"inline(concat({rewritten}, {apart}))")) \
-        .select(F.lit(kind).alias("kind"), F.xxhash64("value", "before").alias("key"), "label",
+        .select(F.lit(kind).alias("kind"), F.xxhash64("value", "before").alias("key"), "label", "loose", F.expr(shape).alias("shape"),
                 *[F.expr(features[n]).alias(n) for n in FEATURES])
 
 
@@ -158,6 +164,12 @@ def _first_half(key: np.ndarray, label: np.ndarray) -> np.ndarray:
     return half
 
 
+def _without_likely_finds(rows: pd.DataFrame) -> pd.DataFrame:
+    """The examples without loose finds that are written, and check out, just like a rewritten strict find: they may well be real."""
+    own = pd.MultiIndex.from_frame(rows[["shape", "luhn", "octets"]])
+    return rows[~(rows["loose"] & own.isin(own[rows["label"] == 1]))]
+
+
 def train(docs: DataFrame, max_documents: int = 4000, precision: float = 0.99) -> dict[str, str]:
     """For each kind SQL that decides on a candidate ``m``, learned from at most twice ``max_documents`` documents.
 
@@ -172,7 +184,7 @@ def train(docs: DataFrame, max_documents: int = 4000, precision: float = 0.99) -
     examples = functools.reduce(DataFrame.unionByName, [_examples(found, kind) for kind in KINDS]).toPandas()
     decide = {}
     for kind in KINDS:
-        rows = examples[examples["kind"] == kind].sort_values(["key", "label", *FEATURES])
+        rows = _without_likely_finds(examples[examples["kind"] == kind]).sort_values(["key", "label", *FEATURES])
         label, x = rows["label"].to_numpy(float), rows[FEATURES].to_numpy(float)
         half = _first_half(rows["key"].to_numpy(), label)
         if not label[half].any() or not label[~half].any():
@@ -235,7 +247,7 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
 
 
 def redact_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents with each piece of personal data replaced by its kind in brackets; ``n_chars`` follows the text."""
+    """The documents with each piece of personal data replaced by its kind in brackets; ``n_chars``, if there, follows the text."""
     found = find_personal_data(docs.select(F.struct(*docs.columns).alias("row"), "text"))
     names = ", ".join(f"'[{k.upper()}]'" for k in KINDS)
     by_place = "array_sort(transform(found, s -> named_struct('start', s.start, 'end', s.end, 'kind', s.kind)))"
@@ -243,6 +255,7 @@ def redact_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
             f"concat(substr(text, s.at + 1, m.start - s.at), array({names})[m.kind])))))")
     clean = f"aggregate({by_place}, named_struct('at', 0, 'out', ''), (s, m) -> {step}, s -> concat(s.out, substr(text, s.at + 1)))"
     masked = found.withColumn("text", F.expr(f"if(size(found) = 0, text, {clean})")).select("row", "text")
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    own = {"text": F.col("text"), "n_chars": length}
+    own = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        own["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
     return masked.select(*[own.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

@@ -21,6 +21,7 @@ from adshard.llm import words as W
 _LETTER, _NUMBER, _SPACE, _OTHER = 1, 2, 3, 0
 # The characters with the Unicode property White_Space.
 _WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+_LONG = 256  # code points
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 
@@ -80,7 +81,11 @@ class PretokenEncoder:
         code = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         start = split(code, text_start)
         end = np.append(start[1:], len(code))
-        key, where, token = np.unique(W.hash_spans(code, start, end), return_index=True, return_inverse=True)
+        value = W.hash_spans(code, start, end)
+        # Long pre-tokens can be made to share a hash, so each is encoded by itself.
+        long = np.flatnonzero(end - start > _LONG)
+        value[long] = np.arange(len(long))
+        key, where, token = np.unique(value, return_index=True, return_inverse=True)
         if len(self._ids) > self._remembered:
             self._ids.clear()
         keys = key.tolist()
@@ -89,6 +94,8 @@ class PretokenEncoder:
         for i, ids in zip(new, self._encode_new([text[a:b] for a, b in spans])):
             self._ids[keys[i]] = np.array(ids, np.uint32).tobytes()
         known = list(map(self._ids.__getitem__, keys))
+        for k in range(len(long)):
+            del self._ids[k]
         size = np.fromiter(map(len, known), np.int64, len(known)) // 4
         flat = np.frombuffer(b"".join(known), np.uint32)
         begin = np.cumsum(size) - size

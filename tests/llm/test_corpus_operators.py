@@ -91,10 +91,10 @@ def test_passages_cover_shared_text(spark, corpus):
 
 
 def test_chains_follow_the_best_order():
-    at = np.array([0, 10, 20, 200, 210])
-    assert [c[:4] for c in passages.chains(at, at + 5)] == [(0, 28, 5, 33), (200, 218, 205, 223)]
+    at, n = np.array([0, 10, 20, 200, 210]), passages.SEED_WORDS
+    assert [c[:4] for c in passages.chains(at, at + 5)] == [(0, 20 + n, 5, 25 + n), (200, 210 + n, 205, 215 + n)]
     # A gap of a few words is bridged, a match out of order is not.
-    assert [c[:4] for c in passages.chains(np.array([0, 10, 22, 24]), np.array([0, 10, 26, 3]))][0] == (0, 30, 0, 34)
+    assert [c[:4] for c in passages.chains(np.array([0, 10, 22, 24]), np.array([0, 10, 26, 3]))][0] == (0, 22 + n, 0, 26 + n)
 
 
 @pytest.fixture(scope="module")
@@ -102,7 +102,12 @@ def tokenizer_dir():
     return os.environ["TOKENIZER_DIR"]
 
 
-ODD_TEXTS = [None, "", "'s it's 'S ''re 'll'd", " a  b \n\n c\t", "日本語 ١٢ ² é ſ", "x" * 5000, "\r\n ", "<|endoftext|> a", "a\x1cb\x85c\xa0d"]
+def thue_morse(first):
+    """Two words of 2,048 letters with equal polynomial hashes for every base."""
+    return "".join("ab"[(bin(i).count("1") + first) % 2] for i in range(2048))
+
+
+ODD_TEXTS = [f"{thue_morse(0)} x", f"{thue_morse(1)} x", thue_morse(0), None, "", "'s it's 'S ''re 'll'd", " a  b \n\n c\t", "日本語 ١٢ ² é ſ", "x" * 5000, "\r\n ", "<|endoftext|> a", "a\x1cb\x85c\xa0d"]
 
 
 def test_bpe_matches_its_library(spark, tokenizer_dir):
@@ -256,6 +261,15 @@ def test_loose_addresses_with_a_plain_at_sign(spark):
     assert (got[61], got[62]) == ("email:9:31", "email:9:31")
 
 
+def test_addresses_of_one_spelling_are_found(spark):
+    # Made-up addresses: more in a loose spelling than in the strict one, and near misses.
+    texts = [f"write to user{i}@mail{i % 7}.com now" for i in range(20)]
+    texts += [f"write to name{i} (at) host{i % 5} (dot) org now" for i in range(60)] + [f"look {i} @ this . then go" for i in range(20)]
+    got = {r.doc_id: r.spans for r in personal_data.personal_data_report(table(spark, texts)).collect()}
+    assert sum(got[i].startswith("email:9:") for i in range(21, 81)) >= 54
+    assert not any(got[i] for i in range(81, 101))
+
+
 def test_rare_kinds_are_learned(spark):
     # Made-up numbers: one text in 200 has a phone number in the strict format.
     texts = [f"order {i} of {i % 9} units" for i in range(3980)]
@@ -310,3 +324,35 @@ def test_network_slopes_match_differences(monkeypatch):
             ends.append(loss())
         p[i] = kept
         assert slope[i] == pytest.approx((ends[0] - ends[1]) / 0.02, abs=1e-5)
+
+
+def test_fuzzy_and_split_passages_are_found(spark):
+    rng = random.Random(11)
+    docs, wanted, clean = [], {}, set()
+
+    def words(n):
+        return [f"w{rng.randrange(3000)}" for _ in range(n)]
+
+    def add(text, want=None):
+        docs.append(" ".join(text))
+        if want:
+            wanted[len(docs)] = want
+        else:
+            clean.add(len(docs))
+
+    for every in (5, 6, 8, 10, 12) * 12:  # at least 80 of 100 words agree
+        own = words(99)
+        add([*words(30), *own, *words(30)])
+        add([*words(40), *(f"other{rng.randrange(10 ** 9)}" if i % every == every - 1 else w for i, w in enumerate(own)), *words(20)], (40, 139))
+    for _ in range(30):  # earlier documents have one half each
+        own = words(70)
+        add([*words(30), *own[:35], *words(30)])
+        add([*words(30), *own[35:], *words(30)])
+        add([*words(30), *own, *words(20)])
+        add([*words(25), *own, *words(25)], (25, 95))
+    got = {}
+    for r in passages.repeated_passages(table(spark, docs)).collect():
+        got.setdefault(r.doc_id, []).append((r.start, r.end))
+    assert not clean & set(got)
+    covered = [any(min(b, d) - max(a, c) >= 0.9 * (d - c) for a, b in got.get(i, [])) for i, (c, d) in wanted.items()]
+    assert np.mean(covered) > 0.9 and all(covered[60:])
