@@ -9,11 +9,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adshard.llm import words as W
 from adshard.llm.pretokens import PretokenEncoder
+from adshard.operators.numbering import number_rows
 from adshard.session import checkpoint_root, ship_package
 from adshard.sources.tables import read_table
 
@@ -137,13 +138,13 @@ def plan_sequences(counts: np.ndarray, limit: int) -> list[tuple[tuple[int, ...]
     return plan
 
 
-def pack(pieces: DataFrame, limit: int = 2048, per_slot: int = 100_000) -> DataFrame:
+def pack(pieces: DataFrame, limit: int = 2048) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, filling few sequences of ``limit`` tokens.
 
     ``pieces`` has ``length`` (1 to ``limit``) and any other columns, among them ``doc_id``
     and ``piece``. The driver sees only how many pieces have each length, at most
     ``limit`` numbers, and plans on them. Pieces of a length are interchangeable: they are
-    numbered in parallel, in slots of bounded size, and take the places of the plan by number.
+    numbered, a frequent length by several tasks, and take the places of the plan by number.
     """
     spark = pieces.sparkSession
     checkpoint_root(spark)
@@ -152,14 +153,6 @@ def pack(pieces: DataFrame, limit: int = 2048, per_slot: int = 100_000) -> DataF
     counts = np.zeros(limit + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():
         counts[length] = n
-    slots = int(counts.max() // per_slot) + 1
-    slot = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(slots)).cast("int")
-    pieces = pieces.withColumn("_slot", slot)
-    before = np.zeros((limit + 1, slots + 1), np.int64)
-    if slots > 1:
-        for length, s, n in pieces.groupBy("length", "_slot").count().collect():
-            before[length, s + 1] = n
-        before = before.cumsum(axis=1)
 
     places: list[tuple[int, int, int, int]] = []  # length, first number, first sequence, offset
     given, sequence = np.zeros(limit + 1, np.int64), 0
@@ -171,22 +164,19 @@ def pack(pieces: DataFrame, limit: int = 2048, per_slot: int = 100_000) -> DataF
             offset += x
         sequence += times
     table = np.array(sorted(places), np.int64).reshape(-1, 4)
-    shared = spark.sparkContext.broadcast((before, table[:, 0] << 44 | table[:, 1], table))
+    shared = spark.sparkContext.broadcast((table[:, 0] << 44 | table[:, 1], table))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, key, table = shared.value
+        key, table = shared.value
         for batch in batches:
-            length, slot, number = (batch.column(c).to_numpy() for c in ("length", "_slot", "_number"))
-            number = number - 1 + before[length, slot]
+            length, number = batch.column("length").to_numpy(), batch.column("_number").to_numpy() - 1
             row = table[np.searchsorted(key, length << 44 | number, side="right") - 1]
-            rest = batch.drop_columns(["_slot", "_number"])
+            rest = batch.drop_columns(["_number"])
             yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(row[:, 2] + number - row[:, 1]), pa.array(row[:, 3])],
                                              names=[*rest.schema.names, "sequence_id", "offset"])
 
-    numbered = pieces.withColumn("_number", F.row_number().over(
-        Window.partitionBy("length", "_slot").orderBy("doc_id", "piece")).cast("long"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.drop("_slot").schema)
-    return numbered.mapInArrow(place, f"{schema}, sequence_id long, offset long")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    return number_rows(pieces, ["doc_id", "piece"], ["length"], "_number").mapInArrow(place, f"{schema}, sequence_id long, offset long")
 
 
 def _english_tokenizer(tokenizer_dir: str | None) -> str:

@@ -133,7 +133,7 @@ def test_perfect_hash_has_no_gaps():
 def test_packing_keeps_every_token(spark, tokenizer_dir):
     path, rng = f"{tokenizer_dir}/byte_bpe_50k.json", random.Random(2)
     texts = ODD_TEXTS + [" ".join(prose(rng, rng.randrange(1, 60))) for _ in range(80)]
-    rows = packing.pack(packing.tokenize_and_cut(table(spark, texts), path, limit=64, keep_ids=True), limit=64, per_slot=3).collect()
+    rows = packing.pack(packing.tokenize_and_cut(table(spark, texts), path, limit=64, keep_ids=True), limit=64).collect()
     library = Tokenizer.from_file(path)
     library.encode_special_tokens = True
     sequences = {}
