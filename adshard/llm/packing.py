@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adshard.llm import words as W
 from adshard.llm.pretokens import PretokenEncoder
-from adshard.operators.numbering import number_rows
+from adshard.operators.numbering import sorted_with_numbers
 from adshard.session import checkpoint_root, ship_package
 from adshard.sources.tables import read_table
 
@@ -168,7 +168,7 @@ def pack(pieces: DataFrame, limit: int = 2048) -> DataFrame:
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, table = shared.value
-        for batch in batches:
+        for batch in number_pieces(batches):
             length, number = batch.column("length").to_numpy(), batch.column("_number").to_numpy() - 1
             row = table[np.searchsorted(key, length << 44 | number, side="right") - 1]
             rest = batch.drop_columns(["_number"])
@@ -176,7 +176,8 @@ def pack(pieces: DataFrame, limit: int = 2048) -> DataFrame:
                                              names=[*rest.schema.names, "sequence_id", "offset"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return number_rows(pieces, ["doc_id", "piece"], ["length"], "_number").mapInArrow(place, f"{schema}, sequence_id long, offset long")
+    placed, number_pieces = sorted_with_numbers(pieces, ["doc_id", "piece"], ["length"], "_number")
+    return placed.mapInArrow(place, f"{schema}, sequence_id long, offset long")
 
 
 def _english_tokenizer(tokenizer_dir: str | None) -> str:
