@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +22,14 @@ def _changes(column: pa.Array) -> np.ndarray:
     return differs | (a.is_null().to_numpy(zero_copy_only=False) != b.is_null().to_numpy(zero_copy_only=False))
 
 
-def number_rows(rows: DataFrame, order: Sequence[str | Column], within: Sequence[str] = (), name: str = "row_no") -> DataFrame:
-    """``rows`` with their place in ``order``, from 1, among the rows with equal ``within`` (or among all).
+Batches = Iterator[pa.RecordBatch]
 
-    Rows are sorted by ranges of ``within`` and ``order``, so that several tasks share a large
-    group. At most one group goes on from an earlier partition to the next; the driver adds
-    up where, which is one number per partition. Nulls in ``within`` form a group. Rows
-    that ``order`` doesn't tell apart are numbered in any order. The result keeps the sort order.
+
+def sorted_with_numbers(rows: DataFrame, order: Sequence[str | Column], within: Sequence[str] = (),
+                        name: str = "row_no") -> tuple[DataFrame, Callable[[Batches], Batches]]:
+    """``rows`` sorted as :func:`number_rows` does, and what adds the numbers to the batches of one partition.
+
+    For callers that work on the sorted batches in Python themselves: both steps then share a worker.
     """
     spark = rows.sparkSession
     checkpoint_root(spark)
@@ -48,7 +49,7 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], within: Sequence
             total += n
     offsets = spark.sparkContext.broadcast(before)
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number(batches: Batches) -> Batches:
         done, last = offsets.value.get(TaskContext.get().partitionId(), 0), None
         for batch in batches:
             if not batch.num_rows:
@@ -65,4 +66,16 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], within: Sequence
             done, last = int(number[-1]), [batch.column(k)[-1].as_py() for k in keys]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(number)], names=[*batch.schema.names, name])
 
+    return placed, number
+
+
+def number_rows(rows: DataFrame, order: Sequence[str | Column], within: Sequence[str] = (), name: str = "row_no") -> DataFrame:
+    """``rows`` with their place in ``order``, from 1, among the rows with equal ``within`` (or among all).
+
+    Rows are sorted by ranges of ``within`` and ``order``, so that several tasks share a large
+    group. At most one group goes on from an earlier partition to the next; the driver adds
+    up where, which is one number per partition. Nulls in ``within`` form a group. Rows
+    that ``order`` doesn't tell apart are numbered in any order. The result keeps the sort order.
+    """
+    placed, number = sorted_with_numbers(rows, order, within, name)
     return placed.mapInArrow(number, StructType([*placed.schema.fields, StructField(name, LongType())]))

@@ -71,15 +71,11 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def local_path(path: str) -> str:
-    """A ``file:`` URI or plain path as a path Python can open.
-
-    Workbooks are written and read with Python file I/O on the executors, so
-    their folder must be mounted on every node; other URI schemes are refused.
-    """
+    """A ``file:`` URI or plain path as a path Python can open; other URI schemes are refused."""
     if path.startswith("file://"):
         return path[len("file://"):]
     if path.startswith("file:"):
         return path[len("file:"):]
     if "://" in path:
-        raise ValueError(f"{path}: workbook output needs a folder mounted on every executor")
+        raise ValueError(f"{path} is not a local folder")
     return path
