@@ -107,7 +107,7 @@ def rewrite_days(spark: SparkSession, path: str, schema: T.StructType, mutations
     """
     finish_open_swaps(spark, path)
     call = {"jobs": [m.name for m in mutations], "start": start and str(start), "end": end and str(end), "run": run_id}
-    earlier = _earlier_run(spark, path, call)
+    earlier = earlier_run(spark, path, call)
     if earlier is not None:
         return earlier
     table = read_partitioned(spark, path, schema)
@@ -230,7 +230,7 @@ def finish_open_swaps(spark: SparkSession, path: str) -> None:
             _swap_days(spark, path, side)
 
 
-def _earlier_run(spark: SparkSession, path: str, call: dict[str, Any]) -> RewriteResult | None:
+def earlier_run(spark: SparkSession, path: str, call: dict[str, Any]) -> RewriteResult | None:
     """The counts of an equal call whose caller never got them, or of a finished one with the same run id."""
     for side in _side_folders(spark, path):
         fs, root = hadoop_fs(spark, side)

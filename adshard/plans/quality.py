@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adshard.functions import clean_product_no, normalize_text, parse_count, parse_report_day, total
 from adshard.operators.relational import days_for_keys, lookup_scalar, match_keys, scan_date_range
-from adshard.operators.rewrite import read_partitioned, store_partitioned
+from adshard.operators.rewrite import read_partitioned
 from adshard.plans.maintenance import delete_list, reduce_keyword_mapping
 from adshard.schema import AD_DAILY_COLUMNS, AD_DAILY_SCHEMA, COUPANG, DELETE_SHEET
 from adshard.session import ship_package, work_dir
@@ -120,9 +120,14 @@ def latest_loads(ad: DataFrame) -> DataFrame:
 
 
 def dedupe_fact_latest_load(spark: SparkSession, root: str) -> DataFrame:
-    """The daily table without repeats and superseded reloads, written partitioned by Date."""
+    """The daily table without repeats and superseded reloads, written partitioned by Date.
+
+    Rows are placed by ranges of the identity columns, day first. That keeps all loads of a line together and
+    gives each task few days to write, so one shuffle serves both.
+    """
     path = work_dir(spark, "dedupe_fact_latest_load")
-    store_partitioned(latest_loads(_ad(spark, root)), path)
+    placed = _ad(spark, root).repartitionByRange(*IDENTITY_COLUMNS)
+    latest_loads(placed).write.partitionBy("Date").parquet(path)
     return read_partitioned(spark, path, AD_DAILY_SCHEMA)
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adshard.functions import month_start, total
 from adshard.operators.mutations import Mutation, apply, hit_col, join_update, mark
-from adshard.operators.rewrite import AFFECTED_SCHEMA, RewriteResult, read_partitioned
+from adshard.operators.rewrite import (AFFECTED_SCHEMA, RewriteResult, earlier_run, finish_open_swaps, on_days, read_partitioned,
+                                       replace_days)
 from adshard.plans import maintenance
 from adshard.plans.quality import DEDUPE_FACT_LATEST_LOAD_SQL, latest_loads
 from adshard.schema import AD_DAILY_SCHEMA, METRIC_COLUMNS
@@ -79,18 +82,79 @@ def run_report(spark: SparkSession, result: RewriteResult) -> DataFrame:
 DASHBOARD_KEYS = ["Date", "Site", "Brand_Name", "Ad_Type", "K_Type_D1"]
 
 
-def build_dashboard_table(spark: SparkSession, root: str) -> DataFrame:
-    """Daily sums per marketplace, brand, ad type and category of the cleaned rows, written partitioned by Date.
+DASHBOARD_VALUES = ["rows", *(c.lower() for c in METRIC_COLUMNS)]
+
 
-    Repeats and superseded loads go first, then the five maintenance jobs apply. The stored daily table stays as it is.
+def dashboard_summary(daily: DataFrame, jobs: list[Mutation]) -> DataFrame:
+    """Daily sums per marketplace, brand, ad type and category of the cleaned rows.
+
+    Repeats and superseded loads go first, then ``jobs`` apply. Each day's sums depend on that day's rows only.
     """
-    jobs = maintenance.maintenance_jobs(*(read_table(spark, root, t) for t in ("brand_mapping", "keyword_mapping", "delete_requests")))
-    cleaned = apply(latest_loads(read_table(spark, root, "ad_daily")), jobs)
-    summary = cleaned.groupBy(*DASHBOARD_KEYS).agg(
+    return apply(latest_loads(daily), jobs).groupBy(*DASHBOARD_KEYS).agg(
         F.count(F.lit(1)).alias("rows"), *[total(c).alias(c.lower()) for c in METRIC_COLUMNS])
-    path = work_dir(spark, "dashboard")
+
+
+def store_dashboard(daily: DataFrame, jobs: list[Mutation], path: str) -> DataFrame:
+    """Write the summary of ``daily`` to ``path``, partitioned by Date, and read it back."""
+    summary = dashboard_summary(daily, jobs)
     summary.hint("rebalance", F.col("Date")).write.partitionBy("Date").parquet(path)
-    return read_partitioned(spark, path, summary.schema)
+    return read_partitioned(daily.sparkSession, path, summary.schema)
+
+
+def build_dashboard_table(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's summary of the daily table with the five maintenance jobs applied; the stored table stays as it is."""
+    jobs = maintenance.maintenance_jobs(*(read_table(spark, root, t) for t in ("brand_mapping", "keyword_mapping", "delete_requests")))
+    return store_dashboard(read_table(spark, root, "ad_daily"), jobs, work_dir(spark, "dashboard"))
+
+
+REFRESH_SCHEMA = ("Date date, groups_added long, groups_removed long, groups_changed long, "
+                  "clicks_before long, clicks_after long, cost_before long, cost_after long")
+
+
+def summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per day on which two dashboard summaries differ: groups added, removed and changed, clicks and cost in each.
+
+    Also ``groups_left``, the day's groups in ``after``. NULL keys equal NULL.
+    """
+    sides = before.withColumn("_new", F.lit(0)).unionByName(after.withColumn("_new", F.lit(1)))
+    side = lambda c, new: F.sum(F.when(F.col("_new") == new, F.col(c)).otherwise(0))
+    values = F.struct(*DASHBOARD_VALUES)
+    groups = sides.groupBy(*DASHBOARD_KEYS).agg(
+        F.count_if(F.col("_new") == 0).alias("_old"), F.sum("_new").alias("_now"), (F.min(values) != F.max(values)).alias("_differs"),
+        *[side(c, new).alias(f"{c}_{when}") for c in ("clicks", "cost") for new, when in enumerate(("before", "after"))])
+    days = groups.groupBy("Date").agg(
+        F.count_if(F.col("_old") == 0).alias("groups_added"), F.count_if(F.col("_now") == 0).alias("groups_removed"),
+        F.count_if("_differs").alias("groups_changed"),
+        *[F.sum(c).alias(c) for c in ("clicks_before", "clicks_after", "cost_before", "cost_after")],
+        F.sum("_now").alias("groups_left"))
+    return days.filter("groups_added + groups_removed + groups_changed > 0")
+
+
+def refresh_dashboard(spark: SparkSession, path: str, daily: DataFrame, jobs: list[Mutation], loaded_since: datetime) -> DataFrame:
+    """Bring the stored summary at ``path`` up to date with the rows loaded since then; the days whose figures changed.
+
+    Only days with newly loaded rows (or rows of unknown load time) are summed up again, and only those that
+    differ are replaced. The report is stored before the first day is swapped, so a refresh that stopped and is
+    started again returns it whole. Refreshing again finds no day. ``jobs`` must be those the summary was built with.
+    """
+    checkpoint_root(spark)
+    finish_open_swaps(spark, path)
+    call = {"jobs": ["refresh_dashboard"], "start": str(loaded_since), "end": None, "run": None}
+    stopped = earlier_run(spark, path, call)
+    if stopped is not None:
+        return spark.read.schema(REFRESH_SCHEMA).parquet(stopped.report_path)
+    arrived = F.coalesce(F.col("Loaded_At") >= F.lit(loaded_since).cast("timestamp_ntz"), F.lit(True))
+    days = on_days([r.Date for r in daily.filter(arrived).select("Date").distinct().collect()])
+    after = dashboard_summary(daily.filter(days), jobs).checkpoint()
+    changes = summary_changes(read_partitioned(spark, path, after.schema).filter(days), after).checkpoint()
+    changed = changes.select("Date", "groups_left").collect()
+    report = changes.drop("groups_left")
+    if not changed:
+        return report
+    left, emptied = [r.Date for r in changed if r.groups_left], [r.Date for r in changed if not r.groups_left]
+    journal = RewriteResult([], left, emptied).journal(call)
+    return spark.read.schema(REFRESH_SCHEMA).parquet(
+        replace_days(spark, path, after.filter(on_days(left)), emptied, journal, report=report))
 
 
 # ---------------------------------------------------------------- comparing copies

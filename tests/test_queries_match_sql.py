@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from adshard.plans import maintenance, quality, reports, restatement
+from adshard.plans import maintenance, quality, reports, restatement, suggestions
 from oracle import assert_same
 
 PAIRS = [
@@ -31,6 +31,7 @@ PAIRS = [
     (maintenance, "append_product_mappings"), (maintenance, "brand_mapping_upsert"),
     (maintenance, "maintenance_run_all"), (reports, "competing_campaigns"),
     (restatement, "restate_brand_names"), (restatement, "build_dashboard_table"),
+    (suggestions, "keywords_to_add_per_product"),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
