@@ -14,6 +14,7 @@ from adshard.session import checkpoint_root
 from adshard.sources.tables import read_table
 
 _WIDTH = 16  # cells in each of the three rows of a fingerprint
+_QUANTILES = 200  # ranges of ids with about equally many documents
 
 # A digest is a 30-bit hash of a paragraph, followed by 14 bits that check it, under a leading 1.
 _MARK = 1 << 44
@@ -68,16 +69,40 @@ def _minus(a: str, b: str) -> str:
     return f"zip_with({a}, {b}, (x, y) -> x - y)"
 
 
+def _dealt(digests: str, parts: str, turn: str) -> str:
+    """SQL for digests dealt to ``parts`` * ``parts`` blocks, by other hashes in each turn."""
+    hashed = f"transform({digests}, d -> named_struct('d', d, 'h', xxhash64(d, {turn})))"
+    coarse = f"transform(array({hashed}), hashed -> transform(sequence(0, {parts} - 1), i -> filter(hashed, r -> pmod(r.h, {parts}) = i)))[0]"
+    fine = f"transform(sequence(0, {parts} - 1), j -> transform(filter(part, r -> pmod(shiftright(r.h, 32), {parts}) = j), r -> r.d))"
+    return f"flatten(transform({coarse}, part -> {fine}))"
+
+
+def differing(a: str, b: str, turns: int = 30) -> str:
+    """SQL for how many digests two texts do not share, from larger and larger sketches of both.
+
+    A larger sketch has a block of cells for about every 16 digests. What cannot be recovered from its
+    block is sketched again in the next turn, in more blocks than it needs and among other digests. Each turn
+    recovers nearly all that is left.
+    """
+    blocks = (f"zip_with({_dealt('s.a', 's.parts', 'turn')}, {_dealt('s.b', 's.parts', 'turn')}, (mine, other) -> "
+              f"named_struct('a', mine, 'b', other, 'n', {peeled(_minus(sketch('mine'), sketch('other')))}))")
+    left = {side: f"flatten(transform(filter(blocks, k -> k.n IS NULL), k -> k.{side}))" for side in "ab"}
+    parts = "greatest(2, cast(ceil(sqrt((size({0}) + size({1})) / 16)) AS int))"
+    step = (f"transform(array({blocks}), blocks -> named_struct('a', {left['a']}, 'b', {left['b']}, "
+            f"'parts', {parts.format(left['a'], left['b'])} + turn, 'found', s.found + aggregate(blocks, 0, (n, k) -> n + coalesce(k.n, 0))))[0]")
+    return (f"aggregate(sequence(1, {turns}), named_struct('a', {a}, 'b', {b}, 'parts', {parts.format(a, b)}, 'found', 0), "
+            f"(s, turn) -> if(size(s.a) + size(s.b) = 0, s, {step}), s -> s.found)")
+
+
 def likeness(a: str, b: str) -> str:
     """SQL for the share of paragraphs that two texts have in common, from 0 to 1.
 
-    ``a`` and ``b`` are columns with ``digests`` and ``cells``. Where texts differ in more
-    paragraphs than the fingerprints' cells can tell apart, the digests themselves are compared.
+    ``a`` and ``b`` are columns with ``digests`` and ``cells``. Where texts differ in more paragraphs than
+    the fingerprints' cells can tell apart, larger sketches of both are compared.
     """
     both = f"(size({a}.digests) + size({b}.digests))"
-    exact = f"{both} - 2 * size(array_intersect({a}.digests, {b}.digests))"
-    differing = f"coalesce({peeled(_minus(f'{a}.cells', f'{b}.cells'))}, {exact})"
-    return f"if({both} = 0, 1D, 1D - {differing} / {both})"
+    apart = f"coalesce({peeled(_minus(f'{a}.cells', f'{b}.cells'))}, {differing(f'{a}.digests', f'{b}.digests')})"
+    return f"if({both} = 0, 1D, 1D - {apart} / {both})"
 
 
 def _printed(text: str, side: str) -> str:
@@ -88,13 +113,18 @@ def _printed(text: str, side: str) -> str:
 def _with_next(docs: DataFrame, rows_per_block: int, max_blocks: int) -> DataFrame:
     """Each document with the text and digests of the next by id, the first after the last.
 
-    Documents are dealt to blocks by ranges of ids. A block also gets the first document
+    Documents are dealt to blocks by ranges of ids: quantiles first, so that a few far ids don't empty the
+    rest, then equal ranges within each. A block also gets the first document
     of the next one, so that its last document finds its successor there.
     """
-    low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
-    blocks = min(max_blocks, n // rows_per_block + 1)
-    width = (float(high or 0) - float(low or 0) + 1) / blocks
-    docs = docs.withColumn("block", F.coalesce(F.floor((F.col("doc_id").cast("double") - F.lit(float(low or 0))) / width), F.lit(0)))
+    shares = [i / _QUANTILES for i in range(_QUANTILES + 1)]
+    bounds, n = docs.agg(F.percentile_approx("doc_id", shares), F.count(F.lit(1))).first()
+    parts = min(max_blocks, n // rows_per_block) // _QUANTILES + 1
+    bounds = sorted(set(bounds or [0]))
+    place = F.greatest(F.lit(1), F.size(F.filter(F.lit(bounds), lambda x: x <= F.col("doc_id"))))
+    low, high = (F.element_at(F.lit([*bounds, bounds[-1]]), place + i).cast("double") for i in (0, 1))
+    within = F.floor((F.col("doc_id") - low) / (high - low + 1) * parts)
+    docs = docs.withColumn("block", F.coalesce(place * parts + F.greatest(F.lit(0), F.least(F.lit(parts - 1), within)), F.lit(0)))
     heads = docs.filter("doc_id IS NOT NULL").groupBy("block").agg(F.min("doc_id").alias("doc_id"))
     before = F.lag("block").over(Window.orderBy("block"))
     last = heads.agg(F.max("block").alias("last"))
@@ -103,7 +133,8 @@ def _with_next(docs: DataFrame, rows_per_block: int, max_blocks: int) -> DataFra
     guests = docs.join(F.broadcast(heads), "doc_id").drop("block").withColumnRenamed("into", "block")
     rows = docs.withColumn("guest", F.lit(False)).unionByName(guests.withColumn("guest", F.lit(True)))
     order = Window.partitionBy("block").orderBy("guest", "doc_id", "text")
-    return rows.withColumn("next", F.lead(F.struct("text", "now")).over(order)).filter("NOT guest").drop("guest", "block")
+    nothing = F.expr("named_struct('text', '', 'now', named_struct('digests', filter(now.digests, d -> false), 'cells', transform(now.cells, c -> 0L)))")
+    return rows.withColumn("next", F.coalesce(F.lead(F.struct("text", "now")).over(order), nothing)).filter("NOT guest").drop("guest", "block")
 
 
 def compare_versions(docs: DataFrame, rows_per_block: int = 2000, max_blocks: int = 100_000) -> DataFrame:
@@ -116,7 +147,7 @@ def compare_versions(docs: DataFrame, rows_per_block: int = 2000, max_blocks: in
     fingerprint to the edited text's (``near_edited``) and the next document's (``near_next``).
 
     Null texts are empty; texts without paragraphs are wholly alike. Rows that repeat an id follow
-    each other by text, rows with a null id come first.
+    each other by text, rows with a null id come first. If all ids are null, an empty text follows the last row.
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))

@@ -212,6 +212,29 @@ def test_fingerprints_count_common_paragraphs(spark):
     assert fingerprints.compare_versions(table(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_fingerprints_with_far_and_missing_ids(spark):
+    texts = ["a\nb", "b\nc", "d", "a\nb\nc\nd"]
+    ids = [None, 5, 6, 1 << 62]
+    rows = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    got = {r.doc_id: r.near_next for r in fingerprints.compare_versions(rows, rows_per_block=1).collect()}
+    assert got == pytest.approx({None: 0.5, 5: 0, 6: 0.4, 1 << 62: 2 / 3})
+    nameless = fingerprints.compare_versions(rows.selectExpr("CAST(NULL AS long) AS doc_id", "text")).collect()
+    assert len(nameless) == 4 and all(r.edited_sha256 and r.near_next is not None for r in nameless)
+
+
+def test_larger_sketches_recover_all_differences(spark):
+    rng = random.Random(8)
+    sizes = [(0, 20, 0), (30, 30, 0), (500, 400, 900), (3000, 10, 50), (6000, 7000, 0)]  # only in one, only in the other, shared
+    rows = []
+    for i, (a, b, shared) in enumerate(sizes):
+        words = [str(rng.random()) for _ in range(a + b + shared)]
+        rows.append((i, "\n".join(words[:a + shared]), "\n".join(words[a:])))
+    found = spark.createDataFrame(rows, "id int, x string, y string").selectExpr(
+        "id", f"{fingerprints.paragraphs('x')} AS a", f"{fingerprints.paragraphs('y')} AS b") \
+        .selectExpr("id", f"{fingerprints.differing('a', 'b')} AS n", "size(array_except(a, b)) + size(array_except(b, a)) AS want").collect()
+    assert len(found) == len(sizes) and all(r.n == r.want for r in found)
+
+
 def test_fingerprints_of_short_and_long_versions_agree(spark):
     rng = random.Random(6)
     sentences = [" ".join(prose(rng, 10)) + "." for _ in range(25)]
