@@ -35,7 +35,7 @@ def scan_date_range(df: DataFrame, start: Any, end: Any, date_col: str = "Date")
 
 def filter_rows(df: DataFrame, where: Column) -> DataFrame:
     """Rows where ``where`` is TRUE; FALSE and NULL both drop the row."""
-    return df.filter(F.coalesce(where, F.lit(False)))
+    return df.filter(where)  # left bare, so that the condition can reach the Parquet scan
 
 
 def project_columns(df: DataFrame, mapping: Sequence[tuple[int | str, str]],

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adshard.functions import month_start, total
 from adshard.operators.mutations import Mutation, apply, hit_col, join_update, mark
+from adshard.operators.relational import distinct_days, filter_rows
 from adshard.operators.rewrite import (AFFECTED_SCHEMA, RewriteResult, earlier_run, finish_open_swaps, on_days, read_partitioned,
                                        replace_days)
 from adshard.plans import maintenance
@@ -144,7 +145,7 @@ def refresh_dashboard(spark: SparkSession, path: str, daily: DataFrame, jobs: li
     if stopped is not None:
         return spark.read.schema(REFRESH_SCHEMA).parquet(stopped.report_path)
     arrived = F.coalesce(F.col("Loaded_At") >= F.lit(loaded_since).cast("timestamp_ntz"), F.lit(True))
-    days = on_days([r.Date for r in daily.filter(arrived).select("Date").distinct().collect()])
+    days = on_days([r.Date for r in distinct_days(filter_rows(daily, arrived), "Date").collect()])
     after = dashboard_summary(daily.filter(days), jobs).checkpoint()
     changes = summary_changes(read_partitioned(spark, path, after.schema).filter(days), after).checkpoint()
     changed = changes.select("Date", "groups_left").collect()

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from adshard.operators.relational import distinct_days, filter_rows
 from adshard.plans import ingest, learning, quality, suggestions
 from adshard.schema import AD_DAILY_SCHEMA, BRAND_MAPPING_SCHEMA, REPORT_LINES_SCHEMA, REPORT_TSV_HEADER
 from adshard.session import work_dir
@@ -98,3 +100,9 @@ def test_suggested_keywords_skip_those_in_use(spark, k):
     got = suggestions.missing_keywords(daily, spark.createDataFrame(brands, BRAND_MAPPING_SCHEMA), k).collect()
     want = {"1": ["also"], "2": ["good", "tie"], "3": ["best", "good", "also"]}
     assert sorted((r.Product_Id, r["rank"], r.Keyword) for r in got) == sorted((p, i, w) for p, words in want.items() for i, w in enumerate(words[:k], 1))
+
+
+def test_filtered_rows_drop_unknown_conditions(spark):
+    df = spark.createDataFrame([(1, D1), (2, D1), (None, D2), (3, None)], "n int, Date date")
+    assert sorted(r.n for r in filter_rows(df, F.col("n") > 1).collect()) == [2, 3]
+    assert {r.Date for r in distinct_days(df, "Date").collect()} == {D1, D2, None}
