@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import io
 import os
+import time
 import zipfile
 
 import pytest
@@ -45,6 +46,16 @@ def test_parse_report_text_rules(spark):
     assert rej == {(1, 5): "cell_count_2", (2, 2): "bad_header"}
 
 
+def test_long_report_text_is_read_in_time(spark):
+    # A made-up report of 8,000 lines: the time must follow its length, not its square.
+    line = "\n20220201\t캠페인 이름\t광고그룹\t키워드\t1000000001\t1\t2\t3\t4\t5"
+    files = spark.createDataFrame([(1, "\t".join(REPORT_TSV_HEADER) + line * 8000)], "file_id long, content string")
+    accepted, _ = parse_report_contents(files)
+    start = time.monotonic()
+    assert accepted.agg(F.count("cost"), F.max("line_no")).first() == (8000, 8001)
+    assert time.monotonic() - start < 30
+
+
 def test_split_daily_csv_round_trip(spark):
     # Made-up report lines with commas, quotes, newlines and outer spaces.
     rows = [(1, "AC1", "20220201", ' a,"b"\nc '), (2, "AC1", "2022-02-01", ""), (3, "AC1", "x", None),
