@@ -73,7 +73,8 @@ def parse_report_text(files: DataFrame, header: list[str], names: list[str],
     A leading byte-order mark is dropped and lines end at ``\\n`` or ``\\r\\n``.
     """
     # The first line is taken before posexplode; beside it, it would be cut from the whole text again for every line.
-    files = files.select(*id_cols, "content", F.substring_index("content", "\n", 1).alias("head"))
+    # Reports are small in storage, so one task would read them all; they are dealt out first.
+    files = files.repartition(*id_cols).select(*id_cols, "content", F.substring_index("content", "\n", 1).alias("head"))
     lines = files.select(*id_cols, "head", F.posexplode(F.split("content", "\r?\n", -1)).alias("pos", "line"))
     lines = lines.select(*id_cols, (F.col("pos") + 1).cast("bigint").alias("line_no"), F.regexp_replace("line", "\r$", "").alias("line"), "head")
     return parse_lines(lines, header, names, list(id_cols))
