@@ -114,16 +114,18 @@ def write_csv_parts(df: DataFrame, file: str, order: Sequence[str], out_dir: str
         "file", "file_name", (F.col("lines") - (F.col("first_line") == 1).cast("long")).alias("rows"))
 
 
-def export_csv(df: DataFrame, out_root: str, prefix: str, name: str, now: _dt.datetime | None = None) -> str:
+def export_csv(df: DataFrame, out_root: str, prefix: str, name: str, now: _dt.datetime | None = None,
+               rows_per_file: int = 500_000) -> str:
     """Export ``df`` with a header to ``<out_root>/<prefix>_<name>_<yyyyMMddHHmmss>`` and return that folder.
 
     The run time is taken once per call. Text survives exactly: quotes are doubled,
     values with commas or newlines are quoted, outer spaces kept, NULL written as an
-    empty field and '' as "".
+    empty field and '' as "". Quoted newlines keep readers from splitting a file, so files
+    have at most ``rows_per_file`` rows.
     """
     stamp = (now or _dt.datetime.now()).strftime("%Y%m%d%H%M%S")
     path = f"{out_root.rstrip('/')}/{prefix}_{name}_{stamp}"
-    df.write.options(**CSV_WRITE_OPTIONS).csv(path)
+    df.write.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
     return path
 
 

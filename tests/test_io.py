@@ -86,6 +86,12 @@ def test_export_csv_round_trip(spark):
     assert sorted(map(tuple, back), key=repr) == sorted(rows, key=repr)
 
 
+def test_export_csv_limits_rows_per_file(spark):
+    out = export_csv(spark.range(10, numPartitions=1), work_dir(spark, "export"), "export", "t", rows_per_file=4)
+    assert len(glob.glob(f"{local_path(out)}/part-*")) == 3
+    assert sorted(r.id for r in read_csv_export(spark, out, "id long").collect()) == list(range(10))
+
+
 def _hand_written_workbook() -> bytes:
     # A made-up workbook written as raw XML: shared, inline and rich strings, a skipped
     # cell, a boolean, a formula's cached value, a date-styled number and a second sheet.
