@@ -9,6 +9,7 @@ from adshard.functions import total
 from adshard.operators.numbering import number_rows
 from adshard.plans.maintenance import unique_brand_mapping
 from adshard.plans.quality import DEDUPE_FACT_LATEST_LOAD_SQL, latest_loads
+from adshard.session import checkpoint_root
 from adshard.sources.tables import read_table
 
 
@@ -21,10 +22,11 @@ def missing_keywords(daily: DataFrame, brand_mapping: DataFrame, k: int = 10) ->
     A product with m of its brand's ranked keywords finds its suggestions among the first m + k, so it is
     joined with those alone; the work grows with the rows, not with products times keywords.
     """
+    checkpoint_root(daily.sparkSession)
     brands = unique_brand_mapping(brand_mapping).filter(F.trim("Brand_Name") != "").select("Site", "Product_Id", "Brand_Name")
     product, brand = ["Site", "Product_Id", "Brand_Name"], ["Site", "Brand_Name"]
     used = latest_loads(daily).drop("Brand_Name").join(brands, ["Site", "Product_Id"]).groupBy(*product, "Keyword").agg(
-        *[total(c).alias(c.lower()) for c in ("Clicks", "Cost", "Conversions")])
+        *[total(c).alias(c.lower()) for c in ("Clicks", "Cost", "Conversions")]).checkpoint()  # used three times; the daily rows are shuffled once
     of_brand = used.filter(F.col("Keyword").isNotNull()).groupBy(*brand, "Keyword").agg(
         F.count(F.lit(1)).alias("products"), *[F.sum(c).alias(c) for c in ("clicks", "cost", "conversions")])
     ranked = number_rows(of_brand.filter("conversions > 0"), [F.desc("conversions"), "Keyword"], brand, "place").checkpoint()

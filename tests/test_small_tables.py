@@ -106,3 +106,9 @@ def test_filtered_rows_drop_unknown_conditions(spark):
     df = spark.createDataFrame([(1, D1), (2, D1), (None, D2), (3, None)], "n int, Date date")
     assert sorted(r.n for r in filter_rows(df, F.col("n") > 1).collect()) == [2, 3]
     assert {r.Date for r in distinct_days(df, "Date").collect()} == {D1, D2, None}
+
+
+def test_suggestions_shuffle_the_daily_rows_once(spark):
+    daily, brands = spark.createDataFrame(*keywords("k")), spark.createDataFrame([("1", "B", "S", "p")], BRAND_MAPPING_SCHEMA)
+    found = suggestions.missing_keywords(daily, brands)
+    assert "Loaded_At" not in found._jdf.queryExecution().toString()  # the result builds on sums that are stored already
