@@ -101,8 +101,11 @@ def unmapped_keywords(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_fact_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Daily rows occurring more than once with every column equal, and their number of copies."""
-    return (_ad(spark, root).groupBy(*AD_DAILY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Daily rows occurring more than once with every column equal, and their number of copies.
+
+    Most rows have no copy, so counting before the shuffle would only hold all rows of a large input split in memory.
+    """
+    return (_ad(spark, root).repartition(*AD_DAILY_COLUMNS).groupBy(*AD_DAILY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") >= 2))
 
 

@@ -112,3 +112,9 @@ def test_suggestions_shuffle_the_daily_rows_once(spark):
     daily, brands = spark.createDataFrame(*keywords("k")), spark.createDataFrame([("1", "B", "S", "p")], BRAND_MAPPING_SCHEMA)
     found = suggestions.missing_keywords(daily, brands)
     assert "Loaded_At" not in found._jdf.queryExecution().toString()  # the result builds on sums that are stored already
+
+
+def test_duplicates_are_counted_after_the_shuffle(spark):
+    found = quality.duplicate_fact_rows(spark, folder(spark, ad_daily=keywords("a", "a", "b")))
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)[1]
+    assert [(r.Keyword, r.copies) for r in found.collect()] == [("a", 2)]
