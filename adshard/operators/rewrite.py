@@ -21,7 +21,8 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -134,7 +135,7 @@ def rewrite_days(spark: SparkSession, path: str, schema: T.StructType, mutations
         fresh = mark(table.filter(on_days(result.rewritten_days, date_col)), mutations)
         fresh = fresh.filter(~F.col(DELETED)).select(*schema.fieldNames())
         result.report_path = replace_days(spark, path, fresh, result.emptied_days, result.journal(call), date_col,
-                                          report and report(scope))
+                                          report and report(scope), in_place=True)
     return result
 
 
@@ -145,18 +146,24 @@ def on_days(days: Sequence[Any], date_col: str = "Date") -> Column:
 
 
 def replace_days(spark: SparkSession, path: str, fresh: DataFrame, emptied: Sequence[Any] = (), journal: str = "{}",
-                 date_col: str = "Date", report: DataFrame | None = None) -> str | None:
+                 date_col: str = "Date", report: DataFrame | None = None, in_place: bool = False) -> str | None:
     """Put the days of ``fresh`` in place of the stored ones and take the ``emptied`` days away.
 
     ``fresh`` holds the days in full and may read the table. Everything is written before the first
     day is swapped. Returns the folder of the stored ``report``.
+
+    With ``in_place``, ``fresh`` comes from the table itself or is grouped by day already. Unless a join moves its rows,
+    they are then written by the tasks that read them, without a shuffle, and a day keeps about as many files as it had.
     """
     side = f"{path.rstrip('/')}/_replaced-{uuid.uuid4().hex[:12]}"
     fs, root = hadoop_fs(spark, side)
     if report is not None:
         report.write.parquet(f"{side}/{REPORT}")
-    # Large days are split over several files, small ones are one file each.
-    fresh.hint("rebalance", F.col(date_col)).write.partitionBy(date_col).parquet(f"{side}/new")
+    if in_place and not _moves_rows(fresh):
+        with _small_splits(spark):
+            fresh.write.partitionBy(date_col).parquet(f"{side}/new")
+    else:  # large days are split over several files, small ones are one file each
+        fresh.hint("rebalance", F.col(date_col)).write.partitionBy(date_col).parquet(f"{side}/new")
     for day in emptied:
         name = day.isoformat() if day is not None else "__HIVE_DEFAULT_PARTITION__"
         fs.mkdirs(_child(spark, root, f"gone/{date_col}={name}"))
@@ -168,6 +175,24 @@ def replace_days(spark: SparkSession, path: str, fresh: DataFrame, emptied: Sequ
     return f"{side}/{REPORT}" if report is not None else None
 
 
+def _moves_rows(df: DataFrame) -> bool:
+    """Whether a join of ``df`` shuffles both sides, as it does when neither is small enough to be broadcast."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return any(join in plan for join in ("SortMergeJoin", "ShuffledHashJoin"))
+
+
+@contextmanager
+def _small_splits(spark: SparkSession, size: str = "32m") -> Iterator[None]:
+    """Let scans read less at a time, so that a task can sort its rows by day in memory."""
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 # A side folder is ready once complete, done once its days are swapped, returned once its caller has the counts.
 READY, DONE, RETURNED = "_ready", "_done", "_returned"
 JOURNAL, REPORT = "_journal.json", "report"

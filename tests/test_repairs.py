@@ -133,3 +133,23 @@ def test_a_run_with_an_id_is_done_once(spark, tmp_path):
     results = [rewrite.rewrite_days(spark, path, frame.schema, add, run_id=run) for run in ("a", "a", "b")]
     assert [r.resumed for r in results] == [False, True, False] and results[0].affected == results[1].affected
     assert [r.n for r in rewrite.read_partitioned(spark, path, frame.schema).collect()] == [3]
+
+
+@pytest.mark.parametrize("threshold, files", [("10m", 2), ("-1", 1)])
+def test_rewrite_shuffles_a_day_only_after_a_join_did(spark, tmp_path, threshold, files):
+    path = str(tmp_path / "daily")
+    for keyword in ("a", "b"):  # a day in two files, which two tasks read
+        row = {"Date": DAY, "Keyword": keyword}
+        spark.createDataFrame([tuple(row.get(n) for n in AD_DAILY_SCHEMA.fieldNames())], AD_DAILY_SCHEMA) \
+            .coalesce(1).write.mode("append").partitionBy("Date").parquet(path)
+    job = m.join_update("types", spark.sql("SELECT * FROM VALUES ('a', 'x'), ('b', 'y') AS t(k, v)"), {"Keyword": "k"}, {"Ad_Type": "v"}, F.lit(True))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        result = rewrite.rewrite_days(spark, path, AD_DAILY_SCHEMA, [job])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert result.affected == [("types", DAY, 2)]
+    stored = rewrite.read_partitioned(spark, path, AD_DAILY_SCHEMA)
+    assert sorted((r.Keyword, r.Ad_Type) for r in stored.collect()) == [("a", "x"), ("b", "y")]
+    assert len([f for f in os.listdir(f"{path}/Date={DAY}") if f.endswith(".parquet")]) == files
