@@ -94,14 +94,14 @@ def reload_reports(spark: SparkSession, table_path: str, lines: DataFrame, brand
     rows = apply(rows, [
         lookup_update("brands", maintenance.unique_brand_mapping(brand_mapping), ["Product_Id", "Site"], names, F.lit(True)),
         join_update("categories", maintenance.reduce_keyword_mapping(keyword_mapping), {"Keyword": "KeyWord"}, levels, F.lit(True)),
-    ]).select(*AD_DAILY_COLUMNS).checkpoint()
+    ]).select(*AD_DAILY_COLUMNS).hint("rebalance", F.col("Date")).checkpoint()
 
     loaded = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
     days = [r.Date for r in loaded.select("Date").distinct().collect()]
     if days:
         stored = read_partitioned(spark, table_path, AD_DAILY_SCHEMA).filter(on_days(days))
         fresh = apply(stored, [keys_delete("replaced", loaded, {k: k for k in key}, F.col("Site") == site)]).unionByName(rows)
-        replace_days(spark, table_path, fresh)
+        replace_days(spark, table_path, fresh, in_place=True)
     return loaded
 
 
