@@ -90,6 +90,13 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def copy_partitioned(spark: SparkSession, source: str, path: str, schema: T.StructType, date_col: str = "Date") -> None:
+    """Copy the day-partitioned table at ``source``. Its rows lie by day already, so they are written without a shuffle."""
+    finish_open_swaps(spark, source)
+    with _small_splits(spark):
+        read_partitioned(spark, source, schema).write.partitionBy(date_col).parquet(path)
+
+
 def rewrite_days(spark: SparkSession, path: str, schema: T.StructType, mutations: Sequence[Mutation],
                  start: Any = None, end: Any = None, date_col: str = "Date", run_id: str | None = None,
                  report: Callable[[DataFrame], DataFrame] | None = None) -> RewriteResult:

@@ -27,7 +27,7 @@ from adshard.operators.mutations import (
 )
 from adshard.operators.relational import in_date_range, max_per_key
 from adshard.operators.rewrite import (
-    RewriteResult, count_hits, finish_open_swaps, read_partitioned, rewrite_days, store_partitioned,
+    RewriteResult, copy_partitioned, count_hits, finish_open_swaps, read_partitioned, rewrite_days, store_partitioned,
 )
 from adshard.schema import (
     AD_DAILY_SCHEMA, BRAND_MAPPING_COLUMNS, BRAND_MAPPING_SCHEMA, COUPANG, DELETE_SHEET, ELEVENST,
@@ -164,16 +164,22 @@ def fill_brand_names(spark: SparkSession, table_path: str, brand_mapping: DataFr
     return result
 
 
-def stage_daily_table(spark: SparkSession, root: str, name: str) -> str:
-    """Load ``ad_daily`` into a new day-partitioned work table and return its path."""
+def stage_daily_table(spark: SparkSession, root: str, name: str, staged: str | None = None) -> str:
+    """Load ``ad_daily`` into a new day-partitioned work table and return its path.
+
+    With ``staged``, the path of a table that holds the same rows by day, that one is copied, which takes no shuffle.
+    """
     path = work_dir(spark, name)
-    store_partitioned(read_table(spark, root, "ad_daily"), path)
+    if staged is not None:
+        copy_partitioned(spark, staged, path, AD_DAILY_SCHEMA)
+    else:
+        store_partitioned(read_table(spark, root, "ad_daily"), path)
     return path
 
 
 def _job_on_copy(spark: SparkSession, root: str, name: str, mutations: list[Mutation],
-                 start: Any = None, end: Any = None) -> DataFrame:
-    path = stage_daily_table(spark, root, name)
+                 start: Any = None, end: Any = None, staged: str | None = None) -> DataFrame:
+    path = stage_daily_table(spark, root, name, staged)
     run_job(spark, path, mutations, start, end)
     return read_partitioned(spark, path, AD_DAILY_SCHEMA)
 
@@ -201,10 +207,13 @@ def delete_site_days(spark: SparkSession, root: str) -> DataFrame:
     return _job_on_copy(spark, root, "delete_site_days", [site_days_delete_job()], *SITE_DELETE_RANGE)
 
 
-def delete_listed_campaigns(spark: SparkSession, root: str) -> DataFrame:
-    """Delete 쿠팡 rows of campaigns on the delete sheet, any day; the whole table afterwards."""
+def delete_listed_campaigns(spark: SparkSession, root: str, staged: str | None = None) -> DataFrame:
+    """Delete 쿠팡 rows of campaigns on the delete sheet, any day; the whole table afterwards.
+
+    ``staged`` is that of :func:`stage_daily_table`; the table there stays as it is.
+    """
     job = listed_campaigns_delete_job(read_table(spark, root, "delete_requests"))
-    return _job_on_copy(spark, root, "delete_listed_campaigns", [job])
+    return _job_on_copy(spark, root, "delete_listed_campaigns", [job], staged=staged)
 
 
 def maintenance_jobs(brand_mapping: DataFrame, keyword_mapping: DataFrame, requests: DataFrame) -> list[Mutation]:

@@ -165,18 +165,22 @@ def compare_copies(first: DataFrame, second: DataFrame, differences_path: str) -
 
     Rows are equal if all columns are, NULL equal to NULL, and repeats count. Rows found in one
     copy only are written to ``differences_path`` with ``copy`` ('first' or 'second') and ``copies``,
-    how many more of them it has.
+    how many more of them it has. The result reads them and, once more, the days and marketplaces of ``first``.
     """
-    checkpoint_root(first.sparkSession)
     columns = first.columns
     counted = first.withColumn("_first", F.lit(1)).unionByName(second.withColumn("_first", F.lit(0))).groupBy(*columns) \
-        .agg(F.sum("_first").alias("_a"), F.sum(1 - F.col("_first")).alias("_b")).checkpoint()
-    more = F.col("_a") - F.col("_b")
-    counted.filter(more != 0).select(*columns, F.when(more > 0, "first").otherwise("second").alias("copy"),
-                                     F.abs(more).alias("copies")).write.parquet(differences_path)
-    return counted.groupBy("Date", "Site").agg(
-        F.sum(F.least("_a", "_b")).alias("common_rows"), F.sum(F.greatest(more, F.lit(0))).alias("first_only"),
-        F.sum(F.greatest(-more, F.lit(0))).alias("second_only"), total(more * F.col("Cost")).alias("cost_difference"))
+        .agg(F.sum(2 * F.col("_first") - 1).alias("_more"))
+    differences = counted.filter("_more <> 0").select(
+        *columns, F.when(F.col("_more") > 0, "first").otherwise("second").alias("copy"), F.abs("_more").alias("copies"))
+    differences.write.parquet(differences_path)
+    found = first.sparkSession.read.schema(differences.schema).parquet(differences_path)
+    only = lambda copy: F.when(F.col("copy") == copy, F.col("copies")).otherwise(0)
+    # What is not found in the first copy only is common, and common rows don't change the difference of costs.
+    sides = found.select("Date", "Site", F.lit(0).alias("_rows"), only("first").alias("_a"), only("second").alias("_b"), "Cost") \
+        .unionByName(first.select("Date", "Site", F.lit(1).alias("_rows")), allowMissingColumns=True)
+    return sides.groupBy("Date", "Site").agg(
+        (F.sum("_rows") - total("_a")).alias("common_rows"), total("_a").alias("first_only"), total("_b").alias("second_only"),
+        total((F.col("_a") - F.col("_b")) * F.col("Cost")).alias("cost_difference"))
 
 
 # ---------------------------------------------------------------- expected results as SQL (DuckDB dialect)

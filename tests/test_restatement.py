@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 from adshard.operators.rewrite import read_partitioned, store_partitioned
 from adshard.plans import maintenance, restatement
 from adshard.schema import AD_DAILY_COLUMNS, AD_DAILY_SCHEMA, BRAND_MAPPING_SCHEMA
-from adshard.session import work_dir
+from adshard.session import checkpoint_root, work_dir
 
 D1, D2, D3 = (dt.date(2022, 3, day) for day in (10, 11, 12))
 
@@ -57,6 +58,24 @@ def test_copies_are_compared_with_repeats(spark):
         ("first", "1", 1), ("first", "2", 1), ("second", "2", 1)]
 
 
+def test_comparing_copies_stores_only_the_differences(spark):
+    first, second = daily(spark, [(D1, "1", None, 5), (D2, "2", "b", 1)]), daily(spark, [(D1, "1", None, 5), (D3, "2", "b", 1)])
+    stored_rows = lambda: glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/rdd-*")
+    before = stored_rows()
+    result = restatement.compare_copies(first, second, work_dir(spark, "differences-test"))
+    assert sorted(map(tuple, result.collect())) == [(D1, "S", 1, 0, 0, 0), (D2, "S", 0, 1, 0, 1), (D3, "S", 0, 0, 1, -1)]
+    assert stored_rows() == before
+
+
+def test_a_staged_table_is_copied_and_stays_as_it_is(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    staged = maintenance.stage_daily_table(spark, root, "staged-test")
+    rows = lambda df: sorted(map(repr, df.collect()))
+    before = rows(read_partitioned(spark, staged, AD_DAILY_SCHEMA))
+    assert rows(maintenance.delete_listed_campaigns(spark, root, staged=staged)) == rows(maintenance.delete_listed_campaigns(spark, root))
+    assert rows(read_partitioned(spark, staged, AD_DAILY_SCHEMA)) == before
+
+
 def test_backfill_reports_agree_with_the_preview(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     preview = {(r.job, r.Date): r.affected for r in maintenance.mutation_affected_counts(spark, root).collect()
