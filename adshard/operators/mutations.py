@@ -12,7 +12,7 @@ by one is invisible to the next.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Callable
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from adshard.operators.relational import all_not_null
 
 DELETED = "_deleted"
+_ASKS, _OLD = "_asks", "_old"
 
 
 def hit_col(i: int) -> str:
@@ -33,12 +34,14 @@ class Mutation:
     """One UPDATE or DELETE statement over a table.
 
     ``bind(df, tag)`` gets the frame with the flag ``DELETED`` and returns it with any helper columns (named with ``tag``),
-    the selection condition, the assignments and the helper names to drop.
+    the selection condition, the assignments and the helper names to drop. A statement that joins another table has
+    ``reach``, a condition on the row alone without which it selects nothing.
     """
 
     name: str
     is_delete: bool
     bind: Callable[[DataFrame, str], tuple[DataFrame, Column, dict[str, Column], list[str]]]
+    reach: Column | None = None
 
 
 def _lit_or_col(v: Any) -> Column:
@@ -86,7 +89,7 @@ def lookup_update(name: str, mapping: DataFrame, on: Sequence[str], assign: Mapp
         helpers = [f"{tag}_key_{k}" for k in on] + [f"{tag}_n"] + [f"{tag}_v_{c}" for c in sources]
         return out, hit, values, helpers
 
-    return Mutation(name, False, bind)
+    return Mutation(name, False, bind, where)
 
 
 def join_update(name: str, source: DataFrame, on: Mapping[str, str], assign: Mapping[str, str],
@@ -123,7 +126,7 @@ def join_update(name: str, source: DataFrame, on: Mapping[str, str], assign: Map
         helpers = [f"{tag}_key_{i}" for i in range(len(src_keys))] + [f"{tag}_n"] + [f"{tag}_v_{c}" for c in sources]
         return out, hit, values, helpers
 
-    return Mutation(name, False, bind)
+    return Mutation(name, False, bind, where)
 
 
 def where_delete(name: str, where: Column) -> Mutation:
@@ -153,7 +156,7 @@ def keys_delete(name: str, keys: DataFrame, on: Mapping[str, str], where: Column
             hit = hit & F.coalesce(where, F.lit(False))
         return out, hit, {}, [f"{tag}_key_{i}" for i in range(len(key_cols))] + [f"{tag}_listed"]
 
-    return Mutation(name, True, bind)
+    return Mutation(name, True, bind, F.lit(True) if where is None else where)
 
 
 def mark(df: DataFrame, mutations: Sequence[Mutation], chained: bool = True) -> DataFrame:
@@ -179,6 +182,24 @@ def mark(df: DataFrame, mutations: Sequence[Mutation], chained: bool = True) ->
     return cur
 
 
+def mark_apart(df: DataFrame, mutations: Sequence[Mutation], joins: Collection[int]) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`mark` in two frames: those out of reach of the mutations numbered in ``joins``, and the others.
+
+    The first frame does without these joins, so its rows stay where they are however large the joined tables.
+    """
+    def passed_by(m: Mutation) -> Mutation:
+        def bind(cur, tag):
+            return cur.withColumn(_ASKS, F.col(_ASKS) | (m.reach & ~F.col(DELETED))), F.lit(False), {}, []
+
+        return Mutation(m.name, m.is_delete, bind)
+
+    # A row that no join has selected so far is still what it would be with the joins, so each reach is judged rightly.
+    seen = mark(df.withColumns({_OLD: F.struct(*df.columns), _ASKS: F.lit(False)}),
+                [passed_by(m) if i in joins else m for i, m in enumerate(mutations)])
+    return (seen.filter(~F.coalesce(F.col(_ASKS), F.lit(False))).drop(_OLD, _ASKS),
+            mark(seen.filter(_ASKS).select(f"{_OLD}.*"), mutations))
+
+
 def apply(df: DataFrame, mutations: Sequence[Mutation]) -> DataFrame:
     """The table after ``mutations``, with the input's columns in their order."""
     return mark(df, mutations).filter(~F.col(DELETED)).select(*df.columns)

@@ -24,13 +24,14 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adshard.operators.mutations import DELETED, Mutation, hit_col, mark
+from adshard.operators.mutations import DELETED, Mutation, hit_col, mark, mark_apart
 from adshard.operators.relational import in_date_range
 from adshard.session import hadoop_fs
 
@@ -122,8 +123,11 @@ def rewrite_days(spark: SparkSession, path: str, schema: T.StructType, mutations
     scope = table
     if start is not None and end is not None:
         scope = table.filter(in_date_range(start, end, date_col))
-    marked = mark(scope, mutations)
-    stats = marked.groupBy(date_col).agg(
+    # Only rows that a join with a large table can select go through it.
+    joins = [i for i, m in enumerate(mutations) if m.reach is not None and _moves_rows(mark(scope, [m]))]
+    parts = lambda df: mark_apart(df, mutations, joins) if joins else (mark(df, mutations),)
+    flags = [part.select(date_col, *[hit_col(i) for i in range(len(mutations))]) for part in parts(scope)]
+    stats = reduce(DataFrame.unionByName, flags).groupBy(date_col).agg(
         *[F.count_if(F.col(hit_col(i))).alias(f"h{i}") for i in range(len(mutations))],
         F.count(F.lit(1)).alias("total"))
     rows = stats.filter(" OR ".join(f"h{i} > 0" for i in range(len(mutations)))).collect()
@@ -139,10 +143,10 @@ def rewrite_days(spark: SparkSession, path: str, schema: T.StructType, mutations
         (result.rewritten_days if left else result.emptied_days).append(day)
 
     if rows or run_id or report:
-        fresh = mark(table.filter(on_days(result.rewritten_days, date_col)), mutations)
-        fresh = fresh.filter(~F.col(DELETED)).select(*schema.fieldNames())
+        fresh, *joined = [part.filter(~F.col(DELETED)).select(*schema.fieldNames())
+                          for part in parts(table.filter(on_days(result.rewritten_days, date_col)))]
         result.report_path = replace_days(spark, path, fresh, result.emptied_days, result.journal(call), date_col,
-                                          report and report(scope), in_place=True)
+                                          report and report(scope), in_place=True, more=joined)
     return result
 
 
@@ -153,7 +157,8 @@ def on_days(days: Sequence[Any], date_col: str = "Date") -> Column:
 
 
 def replace_days(spark: SparkSession, path: str, fresh: DataFrame, emptied: Sequence[Any] = (), journal: str = "{}",
-                 date_col: str = "Date", report: DataFrame | None = None, in_place: bool = False) -> str | None:
+                 date_col: str = "Date", report: DataFrame | None = None, in_place: bool = False,
+                 more: Sequence[DataFrame] = ()) -> str | None:
     """Put the days of ``fresh`` in place of the stored ones and take the ``emptied`` days away.
 
     ``fresh`` holds the days in full and may read the table. Everything is written before the first
@@ -161,6 +166,7 @@ def replace_days(spark: SparkSession, path: str, fresh: DataFrame, emptied: Sequ
 
     With ``in_place``, ``fresh`` comes from the table itself or is grouped by day already. Unless a join moves its rows,
     they are then written by the tasks that read them, without a shuffle, and a day keeps about as many files as it had.
+    ``more`` are further rows of the same days, which are brought together by day first.
     """
     side = f"{path.rstrip('/')}/_replaced-{uuid.uuid4().hex[:12]}"
     fs, root = hadoop_fs(spark, side)
@@ -169,8 +175,10 @@ def replace_days(spark: SparkSession, path: str, fresh: DataFrame, emptied: Sequ
     if in_place and not _moves_rows(fresh):
         with _small_splits(spark):
             fresh.write.partitionBy(date_col).parquet(f"{side}/new")
-    else:  # large days are split over several files, small ones are one file each
-        fresh.hint("rebalance", F.col(date_col)).write.partitionBy(date_col).parquet(f"{side}/new")
+    else:
+        more = [fresh, *more]
+    for rows in more:  # large days are split over several files, small ones are one file each
+        rows.hint("rebalance", F.col(date_col)).write.mode("append").partitionBy(date_col).parquet(f"{side}/new")
     for day in emptied:
         name = day.isoformat() if day is not None else "__HIVE_DEFAULT_PARTITION__"
         fs.mkdirs(_child(spark, root, f"gone/{date_col}={name}"))

@@ -162,3 +162,34 @@ def test_run_all_is_idempotent(spark, data_dir):
     maintenance.run_all(spark, path, *args)
     second = sorted(map(tuple, read_partitioned(spark, path, AD_DAILY_SCHEMA).collect()), key=repr)
     assert first == second
+
+
+def test_rows_out_of_reach_of_a_large_join_do_not_go_through_it(spark):
+    rows = [{"Date": d, "Account_Id": "a", "Site": s, "Product_Id": p, "Brand_Name": b, "Campaign": c, "Product_Name": "old"}
+            for d in (D1, D2, D3) for s, p, b, c in [
+                ("쿠팡", "7", None, "x"), ("쿠팡", "7", "kept", "gone"), ("쿠팡", "7", "blank", None), ("위메프", "8", None, None), ("쿠팡", None, None, "gone")]]
+    gone = spark.createDataFrame([("gone",)], "Campaign string")
+    jobs = [M.where_update("unset", {"Brand_Name": None}, F.col("Brand_Name") == "blank"),
+            M.where_delete("drop", (F.col("Site") == "위메프") & (F.col("Date") == D2)),
+            maintenance.brand_names_job(mapping(spark, [("7", "B", "쿠팡", "new")]), D1, D3),
+            M.keys_delete("listed", gone, {"Campaign": "Campaign"})]
+    df = ad_rows(spark, rows)
+    apart, joined = M.mark_apart(df, jobs, [2])
+    listed = lambda frame: sorted(map(repr, frame.collect()))
+    assert listed(apart.unionByName(joined)) == listed(M.mark(df, jobs))
+    assert (apart.count(), joined.count()) == (8, 7)
+    assert "_m2_" not in apart._jdf.queryExecution().optimizedPlan().toString()
+
+    def rewritten():
+        path = work_dir(spark, "large-join-test")
+        store_partitioned(df, path)
+        result = rewrite_days(spark, path, AD_DAILY_SCHEMA, jobs)
+        return result.affected, result.rows_left, listed(read_partitioned(spark, path, AD_DAILY_SCHEMA))
+
+    small = rewritten()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert rewritten() == small
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
