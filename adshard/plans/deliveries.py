@@ -45,13 +45,15 @@ def split_delivery(spark: SparkSession, folder: str, out_dir: str, lines_per_par
     sheet. A day too long for one file goes on in ``..._2`` and so on. Lines of text reports that don't fit the
     format are written to ``<out_dir>/_rejected`` with their file, number and reason. Returns ``file_name`` and ``rows``.
     """
+    checkpoint_root(spark)
     out, day = out_dir.rstrip("/"), F.date_format(parse_report_day("report_day"), "yyyyMMdd")
     cells, rejected = scan_tsv(spark, folder, REPORT_TSV_HEADER, REPORT_TSV_FIELDS)
     rejected.write.parquet(f"{out}/_rejected")
     text = cells.select(_daily_name(F.concat(day, F.lit("_"), day)).alias("file"), F.col("line_no").alias("_line_no"),
                         *[F.col(f).alias(h) for f, h in zip(REPORT_TSV_FIELDS, REPORT_TSV_HEADER)])
     files = write_csv_parts(text, "file", ["_line_no"], out, lines_per_part)
-    sheets = scan_xlsx(spark, folder, REPORT_CELLS, sheet=0).withColumns({"file": _daily_name(day), "sheet": F.lit("Sheet1")})
+    # Numbering the rows samples them first, which would decode every workbook a second time.
+    sheets = scan_xlsx(spark, folder, REPORT_CELLS, sheet=0).checkpoint().withColumns({"file": _daily_name(day), "sheet": F.lit("Sheet1")})
     books = write_workbooks(sheets, REPORT_CELLS, f"{out}/workbooks", ["row_no"], "file", "sheet", rows_per_sheet=rows_per_sheet,
                             one_sheet_each=True)
     return files.select("file_name", "rows").unionByName(books.select("file_name", "rows"))

@@ -14,7 +14,7 @@ from adshard.schema import (
     AD_DAILY_SCHEMA, BRAND_MAPPING_SCHEMA, COUPANG, DELETE_SHEET, DELETE_SHEET_HEADER, PRODUCT_SHEET_HEADER, REPORT_LINES_SCHEMA,
     REPORT_TSV_HEADER,
 )
-from adshard.sinks.xlsx import write_sheets, write_workbook
+from adshard.sinks.xlsx import write_sheets, write_workbook, write_workbooks
 from adshard.sources.tsv import numbered_lines
 
 DAY = dt.date(2022, 3, 10)
@@ -78,6 +78,21 @@ def test_delivery_is_split_and_read_back(spark, tmp_path, small_splits):
     assert number > 5 and joined == open(f"{whole}/r1_20220310_20220310.csv", "rb").read() and joined.startswith("﻿".encode())
 
 
+def test_workbooks_are_decoded_once(spark, tmp_path, monkeypatch):
+    folder, plans = str(tmp_path / "in"), []
+    write_workbook(f"{folder}/r.xlsx", "Any", ["report_day", "keyword"], [["20220310", "k"], ["20220310", "k"], [None, None], ["sum", ""]])
+    (tmp_path / "in" / "r.tsv").write_text("\t".join(REPORT_TSV_HEADER), encoding="utf-8")
+
+    def write(rows, *args, **options):
+        plans.append(rows._jdf.queryExecution().toString())
+        return write_workbooks(rows, *args, **options)
+
+    monkeypatch.setattr(deliveries, "write_workbooks", write)
+    manifest = deliveries.split_delivery(spark, folder, str(tmp_path / "out")).collect()
+    assert len(plans) == 1 and "MapInPandas" not in plans[0]
+    assert sorted((r.file_name, r.rows) for r in manifest if r.rows) == [("r_20220310.xlsx", 2), ("r_unknown.xlsx", 2)]
+
+
 def test_reload_replaces_delivered_account_days(spark, tmp_path):
     path, bad = f"{tmp_path}/daily", f"{tmp_path}/bad"
     old = {"Date": DAY, "Account_Id": "A", "Site": COUPANG, "Campaign": "old"}
