reload_delivered_reports: rewrite delivered days without moving their stored rows

Symptom: Replacing a few account days shuffled all stored rows of the delivered days twice, once to join and once to write them.
Evidence: The list of delivered account days is short (954 over 2.7 million daily rows), but its size was guessed from the joins before it, so Spark planned a sort-merge join: 276 MB shuffled for it and 290 MB to write.
Fix: The list is stored and planned by its real size. Spark broadcasts it only below its own limit; above it, only rows of the delivered marketplace go through the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1997 -> 1870 s, shuffle 11.25 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.62 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 218 -> 219 MB; at 6 GB of input CPU 7204 -> 6232 s, shuffle 59.76 -> 28.47 GB, spill 0.00 -> 0.00 GB, read 19.33 -> 19.34 GB, longest task 33 -> 28 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2012 -> 1964 s, shuffle 11.24 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 3.59 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 218 -> 219 MB.

@@ -150,6 +150,16 @@ def rewrite_days(spark: SparkSession, path: str, schema: T.StructType, mutations
     return result
 
 
+def applied_apart(df: DataFrame, mutations: Sequence[Mutation]) -> tuple[DataFrame, ...]:
+    """The rows of ``df`` after ``mutations``, as ``fresh`` and perhaps ``more`` for :func:`replace_days`.
+
+    If a join is too large to be broadcast, only the rows it can select go through it. They are the second frame.
+    """
+    joins = [i for i, m in enumerate(mutations) if m.reach is not None and _moves_rows(mark(df, [m]))]
+    parts = mark_apart(df, mutations, joins) if joins else (mark(df, mutations),)
+    return tuple(part.filter(~F.col(DELETED)).select(*df.columns) for part in parts)
+
+
 def on_days(days: Sequence[Any], date_col: str = "Date") -> Column:
     """Whether a row lies on one of the days, of which one may be None."""
     known = F.col(date_col).isin([d for d in days if d is not None])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adshard.functions import parse_report_day
 from adshard.operators.mutations import apply, join_update, keys_delete, lookup_update
 from adshard.operators.relational import project_columns
-from adshard.operators.rewrite import RewriteResult, finish_open_swaps, on_days, read_partitioned, replace_days
+from adshard.operators.rewrite import RewriteResult, applied_apart, finish_open_swaps, on_days, read_partitioned, replace_days
 from adshard.plans import maintenance
 from adshard.plans.ingest import quarantine, typed_report_lines
 from adshard.schema import (
@@ -98,12 +98,15 @@ def reload_reports(spark: SparkSession, table_path: str, lines: DataFrame, brand
         join_update("categories", maintenance.reduce_keyword_mapping(keyword_mapping), {"Keyword": "KeyWord"}, levels, F.lit(True)),
     ]).select(*AD_DAILY_COLUMNS).hint("rebalance", F.col("Date")).checkpoint()
 
-    loaded = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
+    # Stored, so that the join below is planned by the size this list has, not by a guess from all that led to it.
+    counted, listed = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")), work_dir(spark, "reloaded_account_days")
+    counted.write.parquet(listed)
+    loaded = spark.read.schema(counted.schema).parquet(listed)
     days = [r.Date for r in loaded.select("Date").distinct().collect()]
     if days:
         stored = read_partitioned(spark, table_path, AD_DAILY_SCHEMA).filter(on_days(days))
-        fresh = apply(stored, [keys_delete("replaced", loaded, {k: k for k in key}, F.col("Site") == site)]).unionByName(rows)
-        replace_days(spark, table_path, fresh, in_place=True)
+        kept, *joined = applied_apart(stored, [keys_delete("replaced", loaded, {k: k for k in key}, F.col("Site") == site)])
+        replace_days(spark, table_path, kept.unionByName(rows), in_place=True, more=joined)
     return loaded
 
 

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from adshard.operators.rewrite import read_partitioned, store_partitioned
+from adshard.operators.rewrite import read_partitioned, replace_days, store_partitioned
 from adshard.plans import deliveries
 from adshard.schema import (
     AD_DAILY_SCHEMA, BRAND_MAPPING_SCHEMA, COUPANG, DELETE_SHEET, DELETE_SHEET_HEADER, PRODUCT_SHEET_HEADER, REPORT_LINES_SCHEMA,
@@ -114,6 +114,34 @@ def test_reload_replaces_delivered_account_days(spark, tmp_path):
         assert spark.read.parquet(bad).count() == 1  # kept once however often it is delivered
 
 
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_reload_joins_only_rows_it_can_replace(spark, tmp_path, monkeypatch, limit):
+    """A short list of account days moves no stored row; one too large to be broadcast moves those of its marketplace."""
+    path, name, written = f"{tmp_path}/daily", "spark.sql.autoBroadcastJoinThreshold", []
+    gone = {"Date": DAY, "Account_Id": "A", "Site": COUPANG, "Campaign": "gone"}
+    stay = [gone | {"Campaign": "stay"} | other for other in ({"Account_Id": "B"}, {"Account_Id": "B"}, {"Site": None}, {"Site": f"{COUPANG} "})]
+    store_partitioned(frame(spark, AD_DAILY_SCHEMA, [gone, gone, *stay]), path)
+    lines = frame(spark, REPORT_LINES_SCHEMA, [{"file_id": 1, "line_no": 2, "account_id": "A", "report_day": "20220310", "campaign_name": "new"}])
+    keywords = spark.createDataFrame([], "KeyWord string, Depth_1 string, Depth_2 string, Depth_3 string")
+
+    def replace(session, table, fresh, **options):
+        written.append((fresh._jdf.queryExecution().executedPlan().toString(), len(options.get("more", ()))))
+        return replace_days(session, table, fresh, **options)
+
+    monkeypatch.setattr(deliveries, "replace_days", replace)
+    before = spark.conf.get(name)
+    spark.conf.set(name, limit)
+    try:
+        deliveries.reload_reports(spark, path, lines, frame(spark, BRAND_MAPPING_SCHEMA, []), keywords, f"{tmp_path}/bad")
+    finally:
+        spark.conf.set(name, before)
+    [(plan, more)] = written
+    assert "SortMergeJoin" not in plan and more == (limit == "-1")
+    got = read_partitioned(spark, path, AD_DAILY_SCHEMA).collect()
+    assert sorted((r.Campaign, r.Account_Id, r.Site or "") for r in got) == sorted(
+        [("new", "A", COUPANG), *((r["Campaign"], r["Account_Id"], r["Site"] or "") for r in stay)])
+
+
 def test_control_workbooks_are_checked_first(spark, tmp_path):
     books, table, mapping = (f"{tmp_path}/{d}" for d in ("books", "daily", "brands"))
     rows = [{"Date": DAY, "Site": COUPANG, "Campaign": c, "Product_Id": p, "Product_Name": "old"} for c, p in (("go", "1"), ("stay", "1"), ("stay", "2"))]
